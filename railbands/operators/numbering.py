@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railbands.operators.joins import join_null_safe
 from railbands.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id puts the partition index above bit 33.
@@ -49,9 +50,5 @@ def row_index(
     if not partition_by:
         return numbered
     starts = numbered.groupBy(*partition_by).agg(F.min(name).alias("_start"))
-    cond = F.lit(True)
-    for c in partition_by:
-        cond = cond & numbered[c].eqNullSafe(starts[c])
-    joined = numbered.join(starts, cond)
-    return joined.select(*[numbered[c] for c in numbered.columns if c != name],
-                         (numbered[name] - starts["_start"]).alias(name))
+    joined = join_null_safe(numbered, starts, list(partition_by))
+    return joined.withColumn(name, F.col(name) - F.col("_start")).drop("_start")

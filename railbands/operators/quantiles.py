@@ -19,9 +19,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railbands.operators.joins import join_null_safe
+
 SKETCH_ERROR = 0.001
 
 
@@ -33,13 +35,6 @@ def _valid_values(df: DataFrame, col: str, group_cols: Sequence[str], finite: bo
     return out
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def _default_ranges(df: DataFrame) -> int:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(2, min(n, 1024))
@@ -91,18 +86,14 @@ def exact_quantiles(
 
     keys = [*g, "_b"]
     wanted = targets.select(*keys).distinct()
-    inside = counts.join(wanted, on=_null_safe_on(counts, wanted, keys), how="left_semi")
+    inside = join_null_safe(counts, wanted, keys, "left_semi")
     running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("_cum", F.sum("_c").over(running))
 
-    hit = inside.alias("v").join(targets.alias("t"), on=_null_safe_on(inside, targets, keys))
-    hit = hit.where(
-        (F.col("t._before") + F.col("v._cum") - F.col("v._c") < F.col("t._r"))
-        & (F.col("t._r") <= F.col("t._before") + F.col("v._cum"))
-    )
-    return hit.select(*[F.col(f"v.{c}").alias(c) for c in g],
-                      F.col(f"t.{index_col}").cast("int").alias(index_col),
-                      F.col("v._v").alias(value_col))
+    hit = join_null_safe(inside, targets, keys)
+    hit = hit.where((F.col("_before") + F.col("_cum") - F.col("_c") < F.col("_r"))
+                    & (F.col("_r") <= F.col("_before") + F.col("_cum")))
+    return hit.select(*g, F.col(index_col).cast("int").alias(index_col), F.col("_v").alias(value_col))
 
 
 def approx_quantiles(

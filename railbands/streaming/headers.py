@@ -1,0 +1,35 @@
+"""Per-file header state for streamed CSV lines.
+
+This module is shipped to Python workers by value (see :func:`ship_to_workers`), so a cluster can run
+the stateful step without installing the package on every executor.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+LINE_COLUMNS = ["file_name", "line_no", "line"]
+
+
+def attach_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a file's header line (line 1) and attach it to the file's data lines."""
+    header = state.get[0] if state.exists else None
+    frames = list(batches)
+    lines = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=LINE_COLUMNS)
+    first = lines[lines["line_no"] == 1]
+    if len(first):
+        header = first["line"].iloc[0]
+        state.update((header,))
+    data = lines[lines["line_no"] != 1]
+    if len(data):
+        yield data.assign(header_line=header)
+
+
+def ship_to_workers() -> None:
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
