@@ -137,3 +137,75 @@ def clean_sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_trips(quotes, out)
     log.info("cleaned sample written to %s", out)
     return sample_trips_of(quotes)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# NaN is tested through its text form: predicates such as isnan() can be pushed into DuckDB's Parquet
+# scan, whose min/max statistics do not account for NaN.
+
+VALID_TRIPS_CTE = """valid AS (
+  SELECT id, origin, destination, departure, arrival, duration, vehicle_type, vehicle_class, price
+  FROM ticket_quotes
+  WHERE vehicle_class IS NOT NULL AND price IS NOT NULL AND fare IS NOT NULL
+    AND price <> 0 AND fare = 'Flexible'
+)"""
+
+
+def keyed_uniform_sql(seed: int, key: str = "id") -> str:
+    """DuckDB text of ``functions.keyed.keyed_uniform``."""
+    return f"(CAST(concat('0x', substr(md5(concat('{seed}:', CAST({key} AS VARCHAR))), 1, 8)) AS BIGINT) / 4294967296.0)"
+
+
+VALID_FLEXIBLE_FARES_SQL = f"WITH {VALID_TRIPS_CTE} SELECT * FROM valid"
+
+DROP_UNUSED_COLUMNS_SQL = """
+SELECT origin, destination, departure, arrival, duration, vehicle_type, vehicle_class, price, fare
+FROM ticket_quotes"""
+
+SAMPLE_TRIPS_SQL = f"""
+SELECT id, insert_date, u FROM (SELECT id, insert_date, {keyed_uniform_sql(1)} AS u FROM ticket_quotes)
+WHERE u < 0.05"""
+
+CLEAN_SAMPLE_TRIPS_SQL = f"WITH {VALID_TRIPS_CTE} SELECT * FROM valid WHERE {keyed_uniform_sql(1)} < 0.05"
+
+SPLIT_TRIPS_SQL = f"""
+WITH {VALID_TRIPS_CTE}, ids AS (SELECT DISTINCT id FROM valid)
+SELECT id,
+       CASE WHEN {keyed_uniform_sql(7)} < 0.75 THEN 'train' ELSE 'test' END AS side_75,
+       CASE WHEN {keyed_uniform_sql(7)} < 0.70 THEN 'train' ELSE 'test' END AS side_70
+FROM ids"""
+
+DEDUPE_QUOTES_SQL = """
+SELECT * FROM ticket_quotes QUALIFY row_number() OVER (PARTITION BY id) = 1"""
+
+NUMBER_TRIPS_SQL = f"""
+WITH {VALID_TRIPS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY price, id) - 1 AS BIGINT) AS row_num, id, price FROM valid"""
+
+CHEAPEST_TRIPS_SQL = f"""
+WITH {VALID_TRIPS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY price, id) AS INTEGER) AS position, id, origin, destination, price
+FROM valid QUALIFY position <= 10"""
+
+_WALLCLOCK_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+
+PARSE_TRIP_TIMES_SQL = f"""
+SELECT id,
+  CASE WHEN regexp_full_match(departure, {_WALLCLOCK_SQL})
+       THEN try_strptime(departure, '%Y-%m-%d %H:%M:%S') END AS departure_time,
+  CASE WHEN regexp_full_match(arrival, {_WALLCLOCK_SQL})
+       THEN try_strptime(arrival, '%Y-%m-%d %H:%M:%S') END AS arrival_time
+FROM ticket_quotes"""
+
+CAST_TRIP_CODES_SQL = """
+SELECT id,
+  CASE WHEN (CAST(price AS VARCHAR) = 'nan') THEN NULL ELSE TRY_CAST(trunc(price) AS INTEGER) END AS price_int,
+  CASE WHEN (CAST(duration AS VARCHAR) = 'nan') THEN NULL ELSE TRY_CAST(trunc(duration) AS INTEGER) END AS duration_int
+FROM ticket_quotes"""
+
+WRITE_TRIPS_CSV_SQL = f"""
+WITH {VALID_TRIPS_CTE}
+SELECT id, nullif(trim(origin), '') AS origin, nullif(trim(destination), '') AS destination,
+       nullif(trim(departure), '') AS departure, nullif(trim(arrival), '') AS arrival, duration,
+       nullif(trim(vehicle_type), '') AS vehicle_type, nullif(trim(vehicle_class), '') AS vehicle_class, price
+FROM valid"""
