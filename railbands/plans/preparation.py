@@ -18,7 +18,7 @@ from railbands.models.encoding import fit_trip_encoder
 from railbands.operators.correlation import correlation_matrix
 from railbands.operators.histogram import histogram
 from railbands.operators.profiling import value_counts
-from railbands.plans.cleaning import TRIP_CSV_SCHEMA, clean_trips, sample_trips_of
+from railbands.plans.cleaning import TRIP_CSV_SCHEMA, VALID_TRIPS_CTE, clean_trips, keyed_uniform_sql, sample_trips_of
 from railbands.plans.encoding import save_encoder
 from railbands.session import new_work_dir
 from railbands.sources.csv_io import csv_scan, csv_sink, path_exists
@@ -154,3 +154,36 @@ def profile_sample_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_run(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Finish a stopped preparation run in ``run_dir``."""
     return run_preparation(spark, read_quotes(spark, data_dir), run_dir, resume=True)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+
+
+def _text_sql(col: str, is_double: bool) -> str:
+    if is_double:
+        return f"CASE WHEN (CAST({col} AS VARCHAR) = 'nan') THEN 'NaN' ELSE CAST({col} AS VARCHAR) END"
+    return col
+
+
+_SAMPLE = f"""WITH {VALID_TRIPS_CTE}, sample AS MATERIALIZED (
+  SELECT * FROM valid WHERE {keyed_uniform_sql(1)} < 0.05
+), long AS (
+  {' UNION ALL '.join(f"SELECT '{c}' AS column_name, {_text_sql(c, c in ('duration', 'price'))} AS value FROM sample"
+                      for c in TRIPS.trip_columns)}
+), counts AS (
+  SELECT column_name, value, count(*) AS count FROM long GROUP BY column_name, value
+)"""
+
+PROFILE_SAMPLE_COLUMNS_SQL = f"""{_SAMPLE}
+SELECT column_name,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC NULLS LAST) - 1 AS BIGINT)
+       AS id, value, count
+FROM counts"""
+
+PREPARE_TRIPS_SQL = f"""{_SAMPLE}
+SELECT 'sample' AS output, (SELECT count(*) FROM sample) AS rows
+UNION ALL SELECT 'column_counts', (SELECT count(*) FROM counts)
+UNION ALL SELECT 'encoded_sample', (SELECT count(*) FROM sample)
+UNION ALL SELECT 'price_histogram',
+  CASE WHEN (SELECT count(*) FROM sample WHERE NOT (CAST(price AS VARCHAR) = 'nan')) > 0 THEN 50 ELSE 0 END
+UNION ALL SELECT 'correlation', 36"""

@@ -20,6 +20,8 @@ from railbands.models.evaluation import confusion_counts as confusion_table
 from railbands.models.evaluation import hit_miss_counts as hit_miss_table
 from railbands.models.evaluation import per_label_recall
 from railbands.models.features import fit_feature_vectors, vector_slots
+from railbands.plans import cleaning as _cleaning
+from railbands.plans import encoding as _encoding
 from railbands.plans.cleaning import valid_trips
 from railbands.plans.modelling import (
     TRAIN_SHARE,
@@ -216,3 +218,122 @@ def bayes_fit_on_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
         present = present & F.col(c).isNotNull()
     scored = model.transform(vectors.transform(test.where(present)))
     return scored.select(s.key, s.label, "prediction")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# Naive Bayes has a closed form: with C training labels and D slots, a label's score is
+# log((n_c + 1) / (n + C)) plus, for every set slot j, log((m_cj + 1) / (M_c + D)); the highest score wins,
+# ties to the smaller label.
+
+_IDS = [f"{c}_id" for c in TRIPS.categorical] + [TRIPS.bucket_column]
+
+
+def _slots_sql(alias: str) -> str:
+    terms, offset = [], "0"
+    for i, c in enumerate(_IDS):
+        terms.append(f"CASE WHEN {alias}.{c} < w.w{i} THEN {offset} + {alias}.{c} END")
+        offset = f"{offset} + w.w{i}"
+    return f"CAST(list_filter([{', '.join(terms)}], lambda x: x IS NOT NULL) AS INTEGER[])"
+
+
+_MODEL_ROWS = f"""{_encoding.ENCODED_CTE}, model AS MATERIALIZED (
+  SELECT id, label, {', '.join(_IDS)}, {_cleaning.keyed_uniform_sql(7)} AS u, row_number() OVER () AS rid
+  FROM encoded WHERE label IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in _IDS)}
+), w AS MATERIALIZED (
+  SELECT {', '.join(f'max({c}) AS w{i}' for i, c in enumerate(_IDS))} FROM model
+), vectors AS MATERIALIZED (
+  SELECT m.*, {_slots_sql('m')} AS slots, CAST({' + '.join(f'w.w{i}' for i in range(len(_IDS)))} AS INTEGER) AS size
+  FROM model m CROSS JOIN w
+)"""
+
+
+def _bayes_sql(train: str, test: str) -> str:
+    """CTE chain ending in ``predicted(rid, id, label, prediction)`` for the test rows."""
+    return f"""{_MODEL_ROWS}, train AS (SELECT * FROM vectors WHERE {train}),
+test AS ({test}),
+tot AS (SELECT count(*) AS n, count(DISTINCT label) AS c, (SELECT max(size) FROM vectors) AS d FROM train),
+classes AS (SELECT label, count(*) AS n_c FROM train GROUP BY label),
+slot_counts AS (
+  SELECT label, slot, count(*) AS m FROM (SELECT label, unnest(slots) AS slot FROM train) GROUP BY label, slot
+),
+mass AS (
+  SELECT c.label, coalesce(sum(sc.m), 0) AS m_c FROM classes c LEFT JOIN slot_counts sc ON sc.label = c.label
+  GROUP BY c.label
+),
+test_slots AS (SELECT rid, unnest(slots) AS slot FROM test),
+lik AS (
+  SELECT ts.rid, c.label AS cls, sum(ln((coalesce(sc.m, 0) + 1.0) / (ms.m_c + tot.d))) AS ll
+  FROM test_slots ts CROSS JOIN classes c CROSS JOIN tot JOIN mass ms ON ms.label = c.label
+  LEFT JOIN slot_counts sc ON sc.label = c.label AND sc.slot = ts.slot
+  GROUP BY ts.rid, c.label
+),
+scores AS (
+  SELECT t.rid, t.id, t.label, c.label AS cls, ln((c.n_c + 1.0) / (tot.n + tot.c)) + coalesce(l.ll, 0) AS score
+  FROM test t CROSS JOIN classes c CROSS JOIN tot LEFT JOIN lik l ON l.rid = t.rid AND l.cls = c.label
+),
+predicted AS (
+  SELECT rid, id, label, cls AS prediction FROM scores
+  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY score DESC, cls) = 1
+)"""
+
+
+_BAYES_TEST = _bayes_sql("u < 0.75", "SELECT * FROM vectors WHERE u >= 0.75")
+
+BAYES_PRICE_BANDS_SQL = f"{_BAYES_TEST} SELECT id, label, prediction FROM predicted"
+
+SAVE_AND_RELOAD_MODEL_SQL = BAYES_PRICE_BANDS_SQL
+
+CONFUSION_COUNTS_SQL = f"""{_BAYES_TEST}
+SELECT label, prediction, count(*) AS count FROM predicted GROUP BY label, prediction"""
+
+PER_BAND_RECALL_SQL = f"""{_BAYES_TEST}
+SELECT label, count(*) AS n_test, count(*) FILTER (WHERE label = prediction) AS hits,
+       count(*) FILTER (WHERE label = prediction) / count(*) AS recall
+FROM predicted GROUP BY label"""
+
+MISCLASSIFIED_ROWS_SQL = f"{_BAYES_TEST} SELECT id, label, prediction FROM predicted WHERE label <> prediction"
+
+HIT_MISS_COUNTS_SQL = f"""{_BAYES_TEST}, hm AS (
+  SELECT count(*) FILTER (WHERE label = prediction) AS hits, count(*) FILTER (WHERE label <> prediction) AS misses
+  FROM predicted
+)
+SELECT hits, misses, CASE WHEN hits + misses > 0 THEN hits / (hits + misses) END AS accuracy FROM hm"""
+
+SPLIT_SHAPES_SQL = f"""{_MODEL_ROWS}
+SELECT '75/25' AS split, 'train' AS side, count(*) FILTER (WHERE u < 0.75) AS n_rows, 2 AS n_cols FROM model
+UNION ALL SELECT '75/25', 'test', count(*) FILTER (WHERE u >= 0.75), 2 FROM model
+UNION ALL SELECT '70/30', 'train', count(*) FILTER (WHERE u < 0.70), 2 FROM model
+UNION ALL SELECT '70/30', 'test', count(*) FILTER (WHERE u >= 0.70), 2 FROM model"""
+
+TRIP_FEATURE_VECTORS_SQL = f"{_MODEL_ROWS} SELECT id, label, slots, size FROM vectors"
+
+LABEL_FREQUENCY_INDEX_SQL = f"""{_MODEL_ROWS}, counts AS (
+  SELECT label, count(*) AS count FROM model WHERE u < 0.70 GROUP BY label
+)
+SELECT label, count,
+       CAST(row_number() OVER (ORDER BY count DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS indexed_label
+FROM counts"""
+
+CATEGORICAL_SLOT_MAP_SQL = f"""{_MODEL_ROWS}, train AS (SELECT * FROM vectors WHERE u < 0.70),
+slot_ids AS (SELECT CAST(s AS INTEGER) AS slot FROM range(0, (SELECT max(size) FROM vectors)) t(s)),
+seen AS (
+  SELECT i.slot, count(*) FILTER (WHERE list_contains(t.slots, i.slot)) AS ones,
+         count(*) FILTER (WHERE NOT list_contains(t.slots, i.slot)) AS zeros
+  FROM slot_ids i CROSS JOIN train t GROUP BY i.slot
+)
+SELECT slot, 0.0::DOUBLE AS value, 0 AS category FROM seen WHERE zeros > 0
+UNION ALL
+SELECT slot, 1.0::DOUBLE, CASE WHEN zeros > 0 THEN 1 ELSE 0 END FROM seen WHERE ones > 0"""
+
+_REQUEST_ROWS = f"""SELECT r.request_id AS rid, r.request_id AS id, NULL::INTEGER AS label,
+         CASE WHEN {' AND '.join(f'r.{c} IS NOT NULL' for c in _IDS)} THEN {_slots_sql('r')} END AS slots
+  FROM (
+    SELECT v.request_id, {', '.join(f'j_{c}.id AS {c}_id' for c in TRIPS.categorical)},
+           CASE WHEN v.duration IS NULL OR (CAST(v.duration AS VARCHAR) = 'nan') THEN NULL
+                ELSE CAST(len(list_filter(df.cuts, lambda s: s <= v.duration)) AS INTEGER) END AS duration_buckets
+    FROM quote_requests v CROSS JOIN d_final df
+    {_encoding._lookup_joins()}
+  ) r CROSS JOIN w"""
+
+SCORE_QUOTE_REQUESTS_SQL = f"""{_bayes_sql('true', _REQUEST_ROWS + ' WHERE slots IS NOT NULL')}
+SELECT q.request_id, p.prediction FROM quote_requests q LEFT JOIN predicted p ON p.rid = q.request_id"""

@@ -24,6 +24,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from railbands.functions.bands import band_count, nudge_repeated
 from railbands.models.encoding import fit_cuts
 from railbands.operators.profiling import long_values
+from railbands.plans import cleaning as _cleaning
+from railbands.plans import price_models as _price_models
+from railbands.plans import statistics as _statistics
 from railbands.plans.cleaning import valid_rows, valid_trips
 from railbands.plans.price_models import fit_request_scorer, score_requests
 from railbands.session import new_work_dir
@@ -183,3 +186,21 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_stream(spark, table_path(data_dir, "quote_csv_lines"), CSV_LINES_SCHEMA)
     run_to_end(start_ingest(lines, f"{work}/table", f"{work}/checkpoint"))
     return ingested_tables(spark, f"{work}/table")[0]
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# Once every row has been read, each stream's table equals a batch query over the whole input.
+
+STREAM_CLEAN_QUOTES_SQL = _cleaning.VALID_FLEXIBLE_FARES_SQL
+
+STREAM_VALUE_COUNTS_SQL = "WITH long AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM ticket_quotes" for c in STREAM_COUNT_COLUMNS) + """)
+SELECT column_name, value, count(*) AS count FROM long GROUP BY column_name, value"""
+
+STREAM_BAND_COUNTS_SQL = f"""{_statistics._BANDED}, dated AS (
+  SELECT CAST(q.insert_date AS DATE) AS scrape_day, b.label
+  FROM banded b JOIN (SELECT DISTINCT id, insert_date FROM ticket_quotes) q ON q.id = b.id
+)
+SELECT scrape_day, label, count(*) AS trips FROM dated WHERE label IS NOT NULL GROUP BY scrape_day, label"""
+
+STREAM_SCORE_REQUESTS_SQL = _price_models.SCORE_QUOTE_REQUESTS_SQL
