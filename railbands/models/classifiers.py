@@ -24,6 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 POSITION = "_label_position"
+# How deep trees are grown, not what they learn: each row remembers its current node (checkpointed every
+# 10 levels in the checkpoint folder) instead of being routed from the root on every pass, and up to
+# 1 GiB of split statistics per pass lets more nodes be split per job.
+TREE_SCHEDULING = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 RAW_PREDICTION = "_predicted_position"
 
 
@@ -105,7 +109,7 @@ def decision_tree(train: DataFrame, max_depth: int = 30, seed: int = 1, label: s
     tree = DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="indexedFeatures",
                                   predictionCol="indexed_prediction", maxDepth=max_depth, seed=seed,
                                   maxBins=max_bins, impurity=impurity, minInstancesPerNode=1,
-                                  minInfoGain=0.0)
+                                  minInfoGain=0.0, **TREE_SCHEDULING)
     return _tree_pipeline(tree, train, label, features, max_categories)
 
 
@@ -116,7 +120,7 @@ def random_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 30, se
     forest = RandomForestClassifier(labelCol="indexedLabel", featuresCol="indexedFeatures",
                                     predictionCol="indexed_prediction", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, featureSubsetStrategy=feature_subset,
-                                    maxBins=max_bins, bootstrap=True)
+                                    maxBins=max_bins, bootstrap=True, **TREE_SCHEDULING)
     return _tree_pipeline(forest, train, label, features, max_categories)
 
 

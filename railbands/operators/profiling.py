@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railbands.functions.text import value_text
 from railbands.operators.numbering import row_index
+from railbands.operators.relational import spread
 
 
 def long_values(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -18,7 +19,7 @@ def long_values(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"), value_text(F.col(c), types[c]).alias("value")) for c in cols
     ])
-    return df.select(F.inline(pairs))
+    return spread(df).select(F.inline(pairs))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str] | None = None, numbered: bool = True) -> DataFrame:

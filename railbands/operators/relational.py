@@ -75,3 +75,14 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     before the shuffle.
     """
     return df.dropDuplicates(list(key))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    A small input file is read as one partition, which would run CPU-heavy per-row work (parsing,
+    unpivoting, model fitting) in a single task.  Large inputs already have enough partitions and are
+    returned unchanged, so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -23,7 +23,7 @@ from railbands.models.encoding import TripEncoder, fit_trip_encoder
 from railbands.models.evaluation import model_metrics
 from railbands.models.features import block_offsets, block_widths, fit_feature_vectors
 from railbands.plans.cleaning import valid_trips
-from railbands.session import output_root
+from railbands.session import ensure_checkpoint_dir, output_root
 from railbands.sources.metrics import metrics_sink, read_metrics
 from railbands.spec import TRIPS, TripSpec
 
@@ -84,10 +84,21 @@ def log_split_shapes(data: ModelData, share: float) -> None:
     log.info("train shape: (%d, 2)  test shape: (%d, 2)", counts.get(True, 0), counts.get(False, 0))
 
 
+def training_rows(rows: DataFrame) -> DataFrame:
+    """Cached training rows spread over at least as many partitions as the cluster has cores, since the
+    estimators parallelise over input partitions (a small input file would otherwise train in one task)."""
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    target = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < target:
+        rows = rows.repartition(target)
+    return rows.persist()
+
+
 def fit_model(data: ModelData, name: str, **params) -> PipelineModel:
     share = TRAIN_SHARE[name]
     log_split_shapes(data, share)
-    train = data.side(share, True).select(data.spec.key, data.spec.label, "features").persist()
+    train = training_rows(data.side(share, True).select(data.spec.key, data.spec.label, "features"))
     try:
         return CLASSIFIERS[name](train, **params)
     finally:
@@ -196,7 +207,7 @@ def offsets_of(data: ModelData) -> list[int]:
 
 def bayes_model(data: ModelData, train_share: float | None) -> PipelineModel:
     train = data.rows if train_share is None else data.side(train_share, True)
-    train = train.select(data.spec.label, "features").persist()
+    train = training_rows(train.select(data.spec.label, "features"))
     try:
         return naive_bayes(train)
     finally:

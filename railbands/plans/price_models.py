@@ -33,6 +33,7 @@ from railbands.plans.modelling import (
     probability_array,
     run_model_job,
     split_shape_table,
+    training_rows,
 )
 from railbands.session import new_work_dir
 from railbands.sources.metrics import predictions_sink
@@ -153,7 +154,7 @@ def score_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     data = prepare_model_data(_quotes(spark, data_dir))
-    train = data.side(TRAIN_SHARE["logistic_regression"], True).select(TRIPS.label, "features").persist()
+    train = training_rows(data.side(TRAIN_SHARE["logistic_regression"], True).select(TRIPS.label, "features"))
     try:
         labels = training_labels(train)
         model = logistic_regression(train)
@@ -187,7 +188,7 @@ def categorical_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     data, train = _tree_train(spark, data_dir)
-    cached = train.select(TRIPS.label, "features").persist()
+    cached = training_rows(train.select(TRIPS.label, "features"))
     try:
         model = decision_tree(cached)
     finally:
@@ -207,7 +208,7 @@ def bayes_fit_on_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
         encoder = fit_trip_encoder(train_trips)
         train_rows = model_rows(encoder.transform(train_trips))
         vectors = fit_feature_vectors(train_rows, s.feature_columns)
-        train = vectors.transform(train_rows).select(s.label, "features").persist()
+        train = training_rows(vectors.transform(train_rows).select(s.label, "features"))
         model = naive_bayes(train)
         train.unpersist()
     finally:
