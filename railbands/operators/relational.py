@@ -82,7 +82,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small input file is read as one partition, which would run CPU-heavy per-row work (parsing,
     unpivoting, model fitting) in a single task.  Large inputs already have enough partitions and are
-    returned unchanged, so this adds no shuffle at scale.
+    returned unchanged, so this adds no shuffle at scale.  Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
