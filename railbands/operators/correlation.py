@@ -37,7 +37,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 lo, hi = min(i, j), max(i, j)
                 denom = F.sqrt(F.col(f"_var_{lo}") * F.col(f"_var_{hi}"))
                 raw = F.try_divide(F.col(f"_cov_{lo}_{hi}"), F.when(denom > 0, denom))
-                value = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))
+                value = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   value.cast("double").alias("corr")))
     return moments.select(F.inline(F.array(*cells)))

@@ -45,6 +45,8 @@ def range_buckets(counts: DataFrame, value: str, ranges: int, out: str = "_b") -
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.approxQuantile(value, probs, SKETCH_ERROR) if ranges > 1 else []
     splits = [float("-inf"), *sorted({b for b in bounds if b == b and abs(b) != float("inf")}), float("inf")]
+    if len(splits) < 3:
+        return counts.withColumn(out, F.lit(0))
     bucketed = Bucketizer(splits=splits, inputCol=value, outputCol=out + "_d", handleInvalid="keep").transform(counts)
     return bucketed.withColumn(out, F.col(out + "_d").cast("int")).drop(out + "_d")
 
