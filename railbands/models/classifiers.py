@@ -94,8 +94,9 @@ def one_vs_rest(train: DataFrame, label: str = "label", features: str = "feature
 
 def _tree_pipeline(tree, train: DataFrame, label: str, features: str, max_categories: int) -> PipelineModel:
     label_index = StringIndexer(inputCol=label, outputCol="indexedLabel", handleInvalid="keep").fit(train)
-    slot_index = VectorIndexer(inputCol=features, outputCol="indexedFeatures",
-                               maxCategories=max_categories).fit(train)
+    # A slot value unseen in training (a category only test rows have) gets an extra category.
+    slot_index = VectorIndexer(inputCol=features, outputCol="indexedFeatures", maxCategories=max_categories,
+                               handleInvalid="keep").fit(train)
     decode = IndexToString(inputCol="indexed_prediction", outputCol="_predicted_text",
                            labels=label_index.labels)
     cast = SQLTransformer(statement="SELECT *, CAST(_predicted_text AS INT) AS prediction FROM __THIS__")
