@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sql_view(spark, query: str, **tables: DataFrame) -> DataFrame:
+    """Run a Spark SQL ``query`` over DataFrames bound to names: ``{name}`` in the text refers to
+    ``tables[name]``.  The bound DataFrames are planned with the query, so filters still reach scans."""
+    return spark.sql(query, **tables)
+
+
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Remove ``cols``; names that do not exist are ignored."""
     return df.drop(*cols)

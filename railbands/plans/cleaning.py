@@ -33,6 +33,14 @@ from railbands.spec import TRIPS, TripSpec
 log = logging.getLogger(__name__)
 
 
+# The working-set rule as Spark SQL, for callers who keep their rules as SQL; ``valid_rows`` is the same
+# plan built from column expressions.
+VALID_ROWS_SPARK_SQL = """
+SELECT * FROM {quotes}
+WHERE vehicle_class IS NOT NULL AND price IS NOT NULL AND fare IS NOT NULL
+  AND price <> 0 AND fare = 'Flexible'"""
+
+
 def valid_rows(quotes: DataFrame, spec: TripSpec = TRIPS) -> DataFrame:
     """Quotes whose required columns are non-NULL, whose price is not 0 and whose fare is exactly the
     kept fare.  NaN and negative prices and repeated rows stay."""

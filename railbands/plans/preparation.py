@@ -21,7 +21,7 @@ from railbands.operators.profiling import value_counts
 from railbands.plans.cleaning import TRIP_CSV_SCHEMA, VALID_TRIPS_CTE, clean_trips, keyed_uniform_sql, sample_trips_of
 from railbands.plans.encoding import save_encoder
 from railbands.session import new_work_dir
-from railbands.sources.csv_io import csv_scan, csv_sink, path_exists
+from railbands.sources.csv_io import csv_scan, csv_sink, path_exists, value_counts_sink
 from railbands.sources.tables import read_quotes
 from railbands.sources.versioned import current_attempt, new_attempt
 from railbands.spec import TRIPS, TripSpec
@@ -73,9 +73,7 @@ class PreparationRun:
 
     def _column_counts(self, target: str) -> None:
         sample = self.read("sample").drop(self.spec.key)
-        counts = value_counts(sample, list(self.spec.trip_columns))
-        csv_sink(counts.select("id", "value", "count", "column_name"), target, partition_by=["column_name"],
-                 keep_spaces=True)
+        value_counts_sink(value_counts(sample, list(self.spec.trip_columns)), target)
 
     def _encoded_sample(self, target: str) -> None:
         sample = self.read("sample")
@@ -145,9 +143,7 @@ def profile_sample_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = TRIPS
     sample = sample_trips_of(read_quotes(spark, data_dir), spec).drop(spec.key)
     counts = value_counts(sample, list(spec.trip_columns))
-    out = new_work_dir(spark, "column-counts")
-    csv_sink(counts.select("id", "value", "count", "column_name"), out, partition_by=["column_name"],
-             keep_spaces=True)
+    value_counts_sink(counts, new_work_dir(spark, "column-counts"))
     return counts.select("column_name", "id", "value", "count")
 
 

@@ -37,6 +37,7 @@ from railbands.plans.modelling import (
 )
 from railbands.session import new_work_dir
 from railbands.sources.metrics import predictions_sink
+from railbands.sources.models import load_model, save_model
 from railbands.sources.tables import read_quotes, read_table
 from railbands.spec import TRIPS
 
@@ -121,9 +122,9 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = bayes_model(data, TRAIN_SHARE["naive_bayes"])
     pipeline = PipelineModel(stages=[data.encoder.stages(), data.vectors, model])
     path = new_work_dir(spark, "bayes-model")
-    pipeline.write().save(path)
+    save_model(pipeline, path)
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = load_model(path)
     trips = valid_trips(read_quotes(other, data_dir))
     scored = loaded.transform(trips)
     scored = model_rows(scored).where(

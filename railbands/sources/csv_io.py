@@ -42,7 +42,7 @@ def value_counts_sink(counts: DataFrame, path: str, mode: str = "errorifexists")
     """Write a long value-count table as one CSV folder per column (``column_name=<col>/``),
     each holding ``id``, ``value`` and ``count``; a single distributed write for all columns."""
     csv_sink(counts.select("column_name", "id", "value", "count"), path, mode=mode,
-             partition_by=["column_name"])
+             partition_by=["column_name"], keep_spaces=True)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -172,3 +172,21 @@ def test_csv_round_trip_and_existing_path(spark):
     with pytest.raises(Exception):
         csv_sink(df, out)
     csv_sink(df, out, mode="overwrite")
+
+
+def test_sql_view_matches_expression_rule(spark, small_dir):
+    from railbands.operators.relational import sql_view
+    from railbands.plans.cleaning import VALID_ROWS_SPARK_SQL
+    from railbands.sources.tables import read_quotes
+
+    quotes = read_quotes(spark, small_dir)
+    by_sql = sql_view(spark, VALID_ROWS_SPARK_SQL, quotes=quotes)
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, valid_rows(quotes).collect()), key=repr)
+
+
+def test_flatten_struct(spark):
+    from railbands.operators.relational import flatten_struct
+
+    df = spark.createDataFrame([((1, "a"), 7)], "s struct<_1:int,_2:string>, n int")
+    out = flatten_struct(df, "s", {"_2": "id"})
+    assert out.columns == ["n", "_1", "id"] and out.first().id == "a"
