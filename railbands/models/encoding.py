@@ -26,24 +26,34 @@ from railbands.spec import TRIPS, TripSpec
 MAX_CATEGORIES = 100_000
 
 
-def category_dictionaries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return (long_values(df, cols).where(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+
+
+def category_dictionaries(df: DataFrame, cols: Sequence[str], max_categories: int | None = None) -> DataFrame:
     """``(column_name, value, id, count)``: per column, non-NULL values ranked from 0 by count
-    descending, ties by value in code-point order.  One scan and one aggregate for all columns."""
-    counts = (long_values(df, cols).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+    descending, ties by value in code-point order.  One scan and one aggregate for all columns.
+
+    Each column's dictionary is ranked in one task, so with ``max_categories`` the distinct counts are
+    checked first (one small aggregate) and a column with more values is refused before any ranking.
+    """
+    counts = _category_counts(df, cols)
+    if max_categories is not None:
+        sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+        too_big = [r["column_name"] for r in sizes if r["n"] > max_categories]
+        if too_big:
+            raise ValueError(f"{too_big} have more than {max_categories} categories")
     rank = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
     return counts.withColumn("id", (F.row_number().over(rank) - 1).cast("int")).select(
         "column_name", "value", "id", "count")
 
 
-def collect_dictionaries(dictionaries: DataFrame, cols: Sequence[str],
-                         max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Labels of each column in id order; refuses dictionaries larger than ``max_categories``."""
-    rows = dictionaries.where(F.col("id") <= max_categories).select("column_name", "value", "id").collect()
+def collect_dictionaries(dictionaries: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Labels of each column in id order (the dictionaries are size-checked when built)."""
+    rows = dictionaries.select("column_name", "value", "id").collect()
     labels: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["id"])):
-        if r["id"] >= max_categories:
-            raise ValueError(f"{r['column_name']} has more than {max_categories} categories")
         labels[r["column_name"]].append(r["value"])
     return labels
 
@@ -115,8 +125,8 @@ class TripEncoder:
 def fit_trip_encoder(valid: DataFrame, spec: TripSpec = TRIPS,
                      max_categories: int = MAX_CATEGORIES) -> TripEncoder:
     """Fit dictionaries, price cuts and duration cuts on ``valid`` rows (repeated rows counted)."""
-    dictionaries = collect_dictionaries(category_dictionaries(valid, spec.categorical), spec.categorical,
-                                        max_categories)
+    dictionaries = collect_dictionaries(category_dictionaries(valid, spec.categorical, max_categories),
+                                        spec.categorical)
     price_cuts = fit_cuts(valid, spec.price, spec.price_bands)
     duration_cuts = fit_cuts(valid, spec.duration, spec.duration_buckets)
     return TripEncoder(dictionaries, price_cuts, duration_cuts, spec)
