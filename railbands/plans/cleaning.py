@@ -217,3 +217,23 @@ SELECT id, nullif(trim(origin), '') AS origin, nullif(trim(destination), '') AS
        nullif(trim(departure), '') AS departure, nullif(trim(arrival), '') AS arrival, duration,
        nullif(trim(vehicle_type), '') AS vehicle_type, nullif(trim(vehicle_class), '') AS vehicle_class, price
 FROM valid"""
+
+
+def fare_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare texts that spell the kept fare with other case or surrounding spaces, which the exact rule
+    leaves out: ``(fare, quotes, valid_otherwise)``, the second counting the rows that would otherwise be
+    valid (required columns present, non-zero price).  The exact spelling itself is listed too."""
+    s = TRIPS
+    quotes = read_quotes(spark, data_dir)
+    variant = F.lower(F.trim(F.col(s.fare))) == F.lit(s.fare_value.lower())
+    otherwise = filter_nonzero(filter_not_null(quotes, s.required), s.price).select(s.fare, F.lit(1).alias("_ok"))
+    rows = quotes.where(variant).groupBy(s.fare).agg(F.count(F.lit(1)).alias("quotes"))
+    ok = otherwise.where(variant).groupBy(s.fare).agg(F.count(F.lit(1)).alias("valid_otherwise"))
+    return rows.join(ok, s.fare, "left").select(
+        s.fare, "quotes", F.coalesce("valid_otherwise", F.lit(0)).cast("long").alias("valid_otherwise"))
+
+
+FARE_SPELLING_VARIANTS_SQL = """
+SELECT fare, count(*) AS quotes,
+       count(*) FILTER (WHERE vehicle_class IS NOT NULL AND price IS NOT NULL AND price <> 0) AS valid_otherwise
+FROM ticket_quotes WHERE lower(trim(fare)) = 'flexible' GROUP BY fare"""
