@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 from collections import Counter
@@ -28,7 +29,10 @@ def _feed(files, source: Path):
     source.mkdir(exist_ok=True)
     start = len(list(source.iterdir()))
     for i, f in enumerate(files):
-        shutil.copy(f, source / f"{start + i:05d}-{f.name}")
+        target = source / f"{start + i:05d}-{f.name}"
+        shutil.copy(f, target)
+        stamp = 1_700_000_000 + start + i   # file sources take files in modification-time order
+        os.utime(target, (stamp, stamp))
 
 
 def _rows(df):
