@@ -78,10 +78,12 @@ def prepare_model_data(quotes: DataFrame, spec: TripSpec = TRIPS) -> ModelData:
     return ModelData(encoder, vectors, data, spec)
 
 
-def log_split_shapes(data: ModelData, share: float) -> None:
-    """Print the train and test row and column counts (one aggregate job)."""
+def log_split_shapes(data: ModelData, share: float) -> tuple[int, int]:
+    """Print the train and test row and column counts as the job's progress output (one aggregate)."""
     counts = dict(data.rows.groupBy(F.col("u") < F.lit(share)).count().collect())
-    log.info("train shape: (%d, 2)  test shape: (%d, 2)", counts.get(True, 0), counts.get(False, 0))
+    train, test = counts.get(True, 0), counts.get(False, 0)
+    print(f"train shape: ({train}, 2)  test shape: ({test}, 2)")
+    return train, test
 
 
 def training_rows(rows: DataFrame) -> DataFrame:

@@ -96,16 +96,18 @@ class PreparationRun:
     def producer(self, output: str) -> Callable[[str], None]:
         return getattr(self, f"_{output}")
 
-    def run(self, resume: bool = False, stop_after: str | None = None) -> DataFrame:
+    def run(self, resume: bool = False, stop_after: str | None = None, overwrite: bool = False) -> DataFrame:
         """Produce the outputs in order; with ``resume`` skip those already committed.
 
+        A folder that already holds outputs is refused unless ``resume`` (finish it) or ``overwrite``
+        (produce every output again as a newer attempt; the older attempts stay but are no longer read).
         Returns ``(output, rows, rerun)``; ``rows`` counts the committed output's rows.
         """
-        if not resume and any(self.current(o) for o in OUTPUTS):
+        if not (resume or overwrite) and any(self.current(o) for o in OUTPUTS):
             raise FileExistsError(f"{self.run_dir} already holds a run; pass resume=True to finish it")
         produced = {}
         for output in OUTPUTS:
-            if self.current(output) is None:
+            if overwrite or self.current(output) is None:
                 target = new_attempt(self.path(output))
                 log.info("producing %s into %s", output, target)
                 self.producer(output)(target)
@@ -123,8 +125,8 @@ class PreparationRun:
 
 
 def run_preparation(spark: SparkSession, quotes: DataFrame, run_dir: str, resume: bool = False,
-                    stop_after: str | None = None) -> DataFrame:
-    return PreparationRun(spark, quotes, run_dir).run(resume=resume, stop_after=stop_after)
+                    stop_after: str | None = None, overwrite: bool = False) -> DataFrame:
+    return PreparationRun(spark, quotes, run_dir).run(resume=resume, stop_after=stop_after, overwrite=overwrite)
 
 
 # ---- queries -------------------------------------------------------------------------------------

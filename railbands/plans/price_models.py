@@ -9,10 +9,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorIndexer
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railbands.functions.bands import band_count_sql
 from railbands.functions.keyed import keyed_uniform
 from railbands.models.classifiers import decision_tree, logistic_regression, naive_bayes, training_labels
 from railbands.models.encoding import fit_trip_encoder
@@ -132,25 +133,45 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(TRIPS.key, TRIPS.label, "prediction")
 
 
-def score_requests(model: PipelineModel, encoder, vectors: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Predict the band of new trips; NULL when a category is NULL or unknown to the dictionaries."""
-    encoded = encoder.encode_new(requests)
-    scored = model.transform(vectors.transform(encoded))
-    known = F.lit(True)
-    for c in TRIPS.feature_columns:
-        known = known & F.col(c).isNotNull()
-    return scored.select("request_id", F.when(known, F.col("prediction")).alias("prediction"))
+def request_scorer(model: PipelineModel, encoder, vectors: PipelineModel) -> PipelineModel:
+    """One pipeline that scores requested trips: dictionaries and duration cuts, feature vectors,
+    naive Bayes, and a last step that gives NULL when a category is NULL or unknown to the dictionaries."""
+    s = TRIPS
+    cats = list(s.categorical)
+    indexer = encoder.stages().stages[0]
+    ids = ", ".join(f"CASE WHEN `_{c}_index` < {len(encoder.dictionaries[c])} THEN CAST(`_{c}_index` AS INT) "
+                    f"END AS `{c}_id`" for c in cats)
+    bucket = f"{band_count_sql(s.duration, encoder.duration_splits)} AS `{s.bucket_column}`"
+    codes = SQLTransformer(statement=f"SELECT *, {ids}, {bucket} FROM __THIS__")
+    known = " AND ".join(f"`{c}` IS NOT NULL" for c in s.feature_columns)
+    guard = SQLTransformer(statement=f"SELECT *, CASE WHEN {known} THEN prediction END AS request_prediction "
+                                     f"FROM __THIS__")
+    return PipelineModel(stages=[indexer, codes, vectors, model, guard])
+
+
+def fit_request_scorer(quotes: DataFrame) -> PipelineModel:
+    """Naive Bayes fitted on all model rows, wrapped with its encoder and vectors for new trips."""
+    data = prepare_model_data(quotes)
+    return request_scorer(bayes_model(data, None), data.encoder, data.vectors)
 
 
-def fit_request_scorer(quotes: DataFrame):
-    """Naive Bayes fitted on all model rows, with its encoder and vectors."""
-    data = prepare_model_data(quotes)
-    return bayes_model(data, None), data.encoder, data.vectors
+def score_requests(scorer: PipelineModel, requests: DataFrame) -> DataFrame:
+    """``(request_id, prediction)`` for every request."""
+    return scorer.transform(requests).select("request_id", F.col("request_prediction").alias("prediction"))
+
+
+def saved_request_scorer(spark: SparkSession, quotes: DataFrame, path: str | None = None) -> PipelineModel:
+    """Load the request scorer saved at ``path``; without one, fit it on ``quotes``, save it to a fresh
+    folder and load it back, so scoring always runs a saved model."""
+    if path is None:
+        path = new_work_dir(spark, "request-scorer")
+        save_model(fit_request_scorer(quotes), path)
+    return load_model(path)
 
 
 def score_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, encoder, vectors = fit_request_scorer(_quotes(spark, data_dir))
-    return score_requests(model, encoder, vectors, read_table(spark, data_dir, "quote_requests"))
+    scorer = saved_request_scorer(spark, _quotes(spark, data_dir))
+    return score_requests(scorer, read_table(spark, data_dir, "quote_requests"))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from railbands.plans import cleaning as _cleaning
 from railbands.plans import price_models as _price_models
 from railbands.plans import statistics as _statistics
 from railbands.plans.cleaning import valid_rows, valid_trips
-from railbands.plans.price_models import fit_request_scorer, score_requests
+from railbands.plans.price_models import saved_request_scorer, score_requests
 from railbands.session import new_work_dir
 from railbands.sources.csv_io import is_file
 from railbands.sources.deliveries import GOOD_SCHEMA, REJECT_SCHEMA, parse_with_headers
@@ -143,12 +143,12 @@ def stream_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests as they arrive with a naive Bayes model fitted once beforehand."""
-    model, encoder, vectors = fit_request_scorer(read_quotes(spark, data_dir))
+    """Score requests as they arrive with a naive Bayes model fitted and saved once beforehand; the
+    stream loads the saved model once and never refits it."""
+    scorer = saved_request_scorer(spark, read_quotes(spark, data_dir))
     work = new_work_dir(spark, "stream-score")
     requests = read_stream(spark, table_path(data_dir, "quote_requests"), REQUEST_SCHEMA)
-    run_to_end(append_to_table(score_requests(model, encoder, vectors, requests), f"{work}/table",
-                               f"{work}/checkpoint"))
+    run_to_end(append_to_table(score_requests(scorer, requests), f"{work}/table", f"{work}/checkpoint"))
     return spark.read.schema("request_id bigint, prediction int").parquet(f"{work}/table")
 
 

@@ -77,3 +77,19 @@ def test_request_scores_are_null_only_for_unknown_categories(spark, small_dir):
         known = None not in (e.origin_id, e.destination_id, e.vehicle_type_id, e.vehicle_class_id,
                              e.duration_buckets)
         assert (pred is not None) == known
+
+
+def test_preparation_refuses_existing_run_unless_asked(spark, small_dir):
+    import tempfile
+
+    import pytest as _pytest
+
+    from railbands.plans.preparation import run_preparation
+
+    run_dir = tempfile.mkdtemp(prefix="prep-") + "/Result"
+    quotes = read_quotes(spark, small_dir)
+    first = {r.output: r.rows for r in run_preparation(spark, quotes, run_dir).collect()}
+    with _pytest.raises(FileExistsError):
+        run_preparation(spark, quotes, run_dir)
+    again = {r.output: r.rows for r in run_preparation(spark, quotes, run_dir, overwrite=True).collect()}
+    assert again == first and first["correlation"] == 36 and first["price_histogram"] == 50
