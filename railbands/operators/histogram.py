@@ -75,16 +75,13 @@ def histogram(df: DataFrame, col: str, bins: int = 50, finite: bool = False,
             .select("bin", "bin_lo", "bin_hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def histogram_markers(cuts: DataFrame, maximum: float | None, edges: EqualWidthBins,
-                      index_col: str = "cut_index", value_col: str = "cut") -> DataFrame:
-    """Markers laid over a histogram: the cut values, then the maximum, each with the bin holding it."""
-    spark = cuts.sparkSession
-    n_cuts = cuts.count()
-    top = spark.range(1).select(F.lit(n_cuts + 1).cast("int").alias(index_col),
-                                F.lit(maximum).cast("double").alias(value_col))
-    markers = cuts.select(F.col(index_col).cast("int"), F.col(value_col).cast("double")).unionByName(top)
-    return markers.select(F.col(index_col).alias("marker_index"), F.col(value_col).alias("value"),
-                          edges.bin_of(F.col(value_col)).alias("bin"))
+def histogram_markers(spark, cuts: Sequence[float], maximum: float, edges: EqualWidthBins) -> DataFrame:
+    """Markers laid over a histogram: the cut values, then the maximum, each with the bin holding it.
+
+    ``cuts`` are the ``k - 1`` fitted cut values (bounded by ``k``)."""
+    values = [float(c) for c in cuts] + [float(maximum)]
+    markers = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "marker_index int, value double")
+    return markers.select("marker_index", "value", edges.bin_of(F.col("value")).alias("bin"))
 
 
 def edge_histogram(df: DataFrame, col: str, cuts: Sequence[float], lo: float, hi: float) -> DataFrame:

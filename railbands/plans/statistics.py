@@ -108,9 +108,9 @@ def histogram_band_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "marker_index int, value double, bin int"
     if edges is None:
         return spark.createDataFrame([], schema)
-    cuts = exact_quantiles(trips, TRIPS.price, TRIPS.price_bands)
+    cuts = fit_cuts(trips, TRIPS.price, TRIPS.price_bands)
     maximum = value_range(trips, TRIPS.price).first()["max_value"]
-    return histogram_markers(cuts, maximum, edges)
+    return histogram_markers(spark, cuts, maximum, edges)
 
 
 def band_edge_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

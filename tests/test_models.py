@@ -93,3 +93,65 @@ def test_preparation_refuses_existing_run_unless_asked(spark, small_dir):
         run_preparation(spark, quotes, run_dir)
     again = {r.output: r.rows for r in run_preparation(spark, quotes, run_dir, overwrite=True).collect()}
     assert again == first and first["correlation"] == 36 and first["price_histogram"] == 50
+
+
+def _u(seed, key):
+    import hashlib
+
+    return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 4294967296
+
+
+def _cuts(values, k):
+    vals = sorted(v for v in values if v is not None and v == v)
+    n = len(vals)
+    return [vals[(i * n + k - 1) // k - 1] for i in range(1, k)] if n else []
+
+
+def test_bayes_fit_on_train_only_brute_force(spark, small_dir):
+    import math
+
+    from railbands.functions.bands import nudge_repeated
+    from railbands.plans.cleaning import valid_trips
+
+    rows = [r.asDict() for r in valid_trips(read_quotes(spark, small_dir)).collect()]
+    train = [r for r in rows if _u(7, r["id"]) < 0.75]
+    test = [r for r in rows if _u(7, r["id"]) >= 0.75]
+    cats = ["origin", "destination", "vehicle_type", "vehicle_class"]
+    dicts = {}
+    for c in cats:
+        counts = Counter(r[c] for r in train if r[c] is not None)
+        dicts[c] = {v: i for i, (v, _) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])))}
+    splits = nudge_repeated(_cuts([r["price"] for r in train], 15), 0.0001)
+    dcuts = _cuts([r["duration"] for r in train], 10)
+    dkept = [c for i, c in enumerate(dcuts) if i == 0 or c != dcuts[i - 1]]
+
+    def band(v, cuts):
+        return None if v is None or v != v else sum(c <= v for c in cuts)
+
+    def codes(r):
+        return [dicts[c].get(r[c]) for c in cats] + [band(r["duration"], dkept)]
+
+    model_rows = [(band(r["price"], splits), codes(r)) for r in train]
+    model_rows = [(lab, cs) for lab, cs in model_rows if lab is not None and None not in cs]
+    widths = [max(cs[b] for _, cs in model_rows) for b in range(5)]
+    offsets = [sum(widths[:b]) for b in range(5)]
+    d = sum(widths)
+
+    def slots(cs):
+        return [offsets[b] + v for b, v in enumerate(cs) if v is not None and v < widths[b]]
+
+    labels = sorted({lab for lab, _ in model_rows})
+    n_c = Counter(lab for lab, _ in model_rows)
+    m = Counter((lab, s) for lab, cs in model_rows for s in slots(cs))
+    big_m = {c: sum(v for (lab, _), v in m.items() if lab == c) for c in labels}
+    want = Counter()
+    for r in test:
+        lab = band(r["price"], splits)
+        cs = codes(r)
+        if lab is None or cs[4] is None or any(r[c] is None for c in cats):
+            continue
+        scores = {c: math.log((n_c[c] + 1) / (len(model_rows) + len(labels)))
+                  + sum(math.log((m[(c, s)] + 1) / (big_m[c] + d)) for s in slots(cs)) for c in labels}
+        want[(r["id"], lab, max(labels, key=lambda c: (scores[c], -c)))] += 1
+    got = Counter((r.id, r.label, r.prediction) for r in price_models.bayes_fit_on_train_only(spark, small_dir).collect())
+    assert got == want
