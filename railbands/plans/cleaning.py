@@ -147,7 +147,7 @@ def clean_sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_trips_of(quotes)
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# ---- result SQL (DuckDB, tables registered as views under their names) ------------------------
 # NaN is tested through its text form: predicates such as isnan() can be pushed into DuckDB's Parquet
 # scan, whose min/max statistics do not account for NaN.
 

@@ -154,7 +154,7 @@ def resume_run(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     return run_preparation(spark, read_quotes(spark, data_dir), run_dir, resume=True)
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# ---- result SQL (DuckDB, tables registered as views under their names) ------------------------
 
 
 def _text_sql(col: str, is_double: bool) -> str:

@@ -243,7 +243,7 @@ def bayes_fit_on_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(s.key, s.label, "prediction")
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# ---- result SQL (DuckDB, tables registered as views under their names) ------------------------
 # Naive Bayes has a closed form: with C training labels and D slots, a label's score is
 # log((n_c + 1) / (n + C)) plus, for every set slot j, log((m_cj + 1) / (M_c + D)); the highest score wins,
 # ties to the smaller label.

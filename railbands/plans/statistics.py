@@ -148,7 +148,7 @@ def column_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(read_quotes(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# ---- result SQL (DuckDB, tables registered as views under their names) ------------------------
 
 
 def _ranked_cuts_sql(source: str, column: str, k: int, prefix: str) -> str:

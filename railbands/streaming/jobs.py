@@ -188,7 +188,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_tables(spark, f"{work}/table")[0]
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+# ---- result SQL (DuckDB, tables registered as views under their names) ------------------------
 # Once every row has been read, each stream's table equals a batch query over the whole input.
 
 STREAM_CLEAN_QUOTES_SQL = _cleaning.VALID_FLEXIBLE_FARES_SQL
