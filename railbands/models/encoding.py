@@ -64,6 +64,21 @@ def fit_cuts(df: DataFrame, col: str, k: int) -> list[float]:
     return [r["cut"] for r in sorted(rows, key=lambda r: r["cut_index"])]
 
 
+def fit_cuts_of(df: DataFrame, parts: dict[str, int]) -> dict[str, list[float]]:
+    """Exact cuts of several columns in one pass: ``{column: k}`` to ``{column: cuts}``.
+
+    The columns are unpivoted into ``(column, value, k)`` and cut per column, so the table is scanned
+    once for all of them."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_val"),
+                               F.lit(k).alias("_parts")) for c, k in parts.items()])
+    long = df.select(F.inline(pairs))
+    rows = exact_quantiles(long, "_val", "_parts", group_cols=["_col"]).collect()
+    cuts: dict[str, list[float]] = {c: [] for c in parts}
+    for r in sorted(rows, key=lambda r: (r["_col"], r["cut_index"])):
+        cuts[r["_col"]].append(r["cut"])
+    return cuts
+
+
 @dataclass
 class TripEncoder:
     """Fitted encoding state of a :class:`TripSpec`."""
@@ -127,6 +142,5 @@ def fit_trip_encoder(valid: DataFrame, spec: TripSpec = TRIPS,
     """Fit dictionaries, price cuts and duration cuts on ``valid`` rows (repeated rows counted)."""
     dictionaries = collect_dictionaries(category_dictionaries(valid, spec.categorical, max_categories),
                                         spec.categorical)
-    price_cuts = fit_cuts(valid, spec.price, spec.price_bands)
-    duration_cuts = fit_cuts(valid, spec.duration, spec.duration_buckets)
-    return TripEncoder(dictionaries, price_cuts, duration_cuts, spec)
+    cuts = fit_cuts_of(valid, {spec.price: spec.price_bands, spec.duration: spec.duration_buckets})
+    return TripEncoder(dictionaries, cuts[spec.price], cuts[spec.duration], spec)

@@ -54,7 +54,7 @@ def range_buckets(counts: DataFrame, value: str, ranges: int, out: str = "_b") -
 def exact_quantiles(
     df: DataFrame,
     col: str,
-    k: int,
+    k: int | str,
     group_cols: Sequence[str] = (),
     *,
     ranges: int | None = None,
@@ -65,23 +65,31 @@ def exact_quantiles(
 
     Cut ``i`` is the value at 1-based rank ``(i * n + k - 1) div k`` among the ``n`` non-NULL, non-NaN
     values sorted ascending, repeated values counted, without interpolation.  Groups with no value give
-    no rows.  Returns ``(*group_cols, index_col int, value_col double)``.
+    no rows.  ``k`` is a number, or the name of an integer column that is constant within each group (to
+    cut several unpivoted columns into different numbers of parts in one pass).  Returns
+    ``(*group_cols, index_col int, value_col double)``.
     """
-    if k < 2:
-        raise ValueError("k must be at least 2")
     g = list(group_cols)
-    counts = _valid_values(df, col, g).groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if isinstance(k, int):
+        if k < 2:
+            raise ValueError("k must be at least 2")
+        source = df.withColumn("_k", F.lit(k))
+    else:
+        source = df.withColumn("_k", F.col(k).cast("int"))
+    vals = _valid_values(source, col, [*g, "_k"])
+    counts = vals.groupBy(*g, "_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
     counts = range_buckets(counts, "_v", ranges or _default_ranges(df))
 
-    per_range = counts.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
+    per_range = counts.groupBy(*g, "_k", "_b").agg(F.sum("_c").alias("_bc"))
     in_group = Window.partitionBy(*g)
     earlier = in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_n", F.sum("_bc").over(in_group)).withColumn(
         "_before", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
 
     targets = (
-        per_range.withColumn(index_col, F.explode(F.sequence(F.lit(1), F.lit(k - 1))))
-        .withColumn("_r", F.expr(f"({index_col} * _n + {k - 1}) div {k}"))
+        per_range.where(F.col("_k") >= 2)
+        .withColumn(index_col, F.explode(F.sequence(F.lit(1), F.col("_k") - 1)))
+        .withColumn("_r", F.expr(f"({index_col} * _n + _k - 1) div _k"))
         .where((F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_before") + F.col("_bc")))
         .select(*g, "_b", index_col, "_r", "_before")
     )

@@ -128,3 +128,14 @@ def test_latest_per_key_brute_force(spark):
 
 def _newest_first(day):
     return 0 if day is None else -int(day[8:10])
+
+
+def test_cuts_of_several_columns_in_one_pass(spark):
+    from railbands.models.encoding import fit_cuts, fit_cuts_of
+
+    rows = _rows(seed=11)
+    df = spark.createDataFrame([(v, None if v is None else (v or 0) * 3 % 17) for _, v in rows], "a double, b double")
+    together = fit_cuts_of(df, {"a": 15, "b": 10})
+    assert together == {"a": fit_cuts(df, "a", 15), "b": fit_cuts(df, "b", 10)}
+    assert together["a"] == _brute_cuts([r[0] for r in df.collect()], 15)
+    assert together["b"] == _brute_cuts([r[1] for r in df.collect()], 10)
