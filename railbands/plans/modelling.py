@@ -22,6 +22,7 @@ from railbands.models.classifiers import CLASSIFIERS, naive_bayes
 from railbands.models.encoding import TripEncoder, fit_trip_encoder
 from railbands.models.evaluation import model_metrics
 from railbands.models.features import block_offsets, block_widths, fit_feature_vectors
+from railbands.operators.relational import spread
 from railbands.plans.cleaning import valid_trips
 from railbands.session import ensure_checkpoint_dir, output_root
 from railbands.sources.metrics import metrics_sink, read_metrics
@@ -62,8 +63,11 @@ def model_rows(encoded: DataFrame, spec: TripSpec = TRIPS) -> DataFrame:
 
 
 def prepare_model_data(quotes: DataFrame, spec: TripSpec = TRIPS) -> ModelData:
-    """Fit dictionaries, cuts and one-hot widths on the whole working set (the preset's fit scope)."""
-    trips = valid_trips(quotes, spec)
+    """Fit dictionaries, cuts and one-hot widths on the whole working set (the preset's fit scope).
+
+    The working set is spread over the cores first when it arrives in fewer partitions (a no-op for
+    large inputs), so encoding, fitting and scoring all run in parallel."""
+    trips = spread(valid_trips(quotes, spec))
     cached = trips.persist()
     try:
         encoder = fit_trip_encoder(cached, spec)
