@@ -25,7 +25,7 @@ from railbands.models.features import block_offsets, block_widths, fit_feature_v
 from railbands.operators.relational import spread
 from railbands.plans.cleaning import valid_trips
 from railbands.session import ensure_checkpoint_dir, output_root
-from railbands.sources.metrics import metrics_sink, read_metrics
+from railbands.sources.metrics import metrics_sink
 from railbands.spec import TRIPS, TripSpec
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,10 @@ def metrics_path(spark: SparkSession) -> str:
 def run_model_job(spark: SparkSession, quotes: DataFrame, name: str, metrics_dir: str | None = None,
                   data: ModelData | None = None) -> DataFrame:
     """Fit model ``name``, score its test rows, store its metrics (replacing its earlier result) and
-    return the scored test rows ``(id, label, prediction)``."""
+    return the scored test rows ``(id, label, prediction)``.
+
+    The scored rows are cached, since they feed both the metrics and the caller; call ``unpersist()``
+    on the result when done with it."""
     data = data or prepare_model_data(quotes)
     model = fit_model(data, name)
     scored = score(model, data, name).persist()
@@ -137,14 +140,18 @@ def compare_models(spark: SparkSession, quotes: DataFrame, metrics_dir: str | No
     data = prepare_model_data(quotes)
     rows = data.rows.persist()
     data = ModelData(data.encoder, data.vectors, rows, data.spec)
+    results = []
     try:
         for name in MODEL_ORDER:
             scored = run_model_job(spark, quotes, name, path, data)
+            results.append(model_metrics(scored, name).first())
             scored.unpersist()
     finally:
         rows.unpersist()
-    return read_metrics(spark, path).where(F.col("model").isin(MODEL_ORDER)).select(
-        "model", "n_test", "hits", "accuracy")
+    # One row per model: what this run stored, independent of later writes to the shared table.
+    return spark.createDataFrame(
+        [(r["model"], r["n_test"], r["hits"], r["accuracy"]) for r in results],
+        "model string, n_test bigint, hits bigint, accuracy double")
 
 
 # ---- inspection of fitted models -------------------------------------------------------------------

@@ -43,6 +43,11 @@ def test_compare_models_metrics(spark, small_dir):
     assert rows["decision_tree"].n_test == rows["random_forest"].n_test >= rows["naive_bayes"].n_test
     for r in rows.values():
         assert abs(r.accuracy - r.hits / r.n_test) < 1e-12
+    from railbands.plans.modelling import metrics_path
+    from railbands.sources.metrics import read_metrics
+
+    stored = {r.model: (r.n_test, r.hits) for r in read_metrics(spark, metrics_path(spark)).collect()}
+    assert all(stored[m] == (r.n_test, r.hits) for m, r in rows.items())
 
 
 def test_exported_probabilities(spark, small_dir):
