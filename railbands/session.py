@@ -7,6 +7,7 @@ named by ``spark.checkpoint.dir``; job outputs default to a folder beside it unl
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,19 @@ OUTPUT_CONF = "spark.railbands.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The session's shared checkpoint folder.
+
+    The setting is read first, then a folder already given to ``SparkContext.setCheckpointDir``.  On a
+    cluster one of them is required.  A local session (one machine, so a local folder is seen by every
+    executor) without either gets a fresh temporary folder as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="railbands-checkpoints-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
