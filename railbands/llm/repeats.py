@@ -121,9 +121,12 @@ def sort_pass(rows: DataFrame) -> DataFrame:
     ``repeated`` rows equal another one in all their windows.  ``deeper`` rows may equal others in some windows,
     so the next digit decides; of equal rows only one goes on.  Groups are counted, never gathered.
     """
-    digits = rows.groupBy("shared").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    live = rows.join(digits.where("n > 1").drop("n"), "shared").checkpoint()
-    equal = live.groupBy("shared", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "anchor")).alias("first"))
+    # Counts are stored before they are joined: a join of stored tables can split a digit that very many rows share.
+    digits = (rows.groupBy("shared").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+              .where("n > 1").drop("n").checkpoint())
+    live = rows.join(digits, "shared").checkpoint()
+    equal = (live.groupBy("shared", "whole")
+             .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "anchor")).alias("first")).checkpoint())
     goes_on = (F.col("copies") == 1) | (F.col("first") == F.struct("text_key", "anchor"))
     return live.join(equal, ["shared", "whole"]).select(
         *PLACE, (F.col("copies") > 1).alias("repeated"), (F.col("mixed") & goes_on).alias("deeper"))
