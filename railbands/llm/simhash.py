@@ -157,7 +157,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(linked_fingerprints(distinct, max_bits)).withColumnRenamed("node", "bits")
     named = distinct.join(groups, "bits").groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = groups.join(named, "component").select("bits", "component_id")
-    known = distinct.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored before the join, so that a fingerprint with very many documents can be split there.
+    known = distinct.join(linked, "bits", "left").select(
+        "bits", F.coalesce("component_id", "first_id").alias("component_id")).checkpoint()
     return marked.join(known, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
