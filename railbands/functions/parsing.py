@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock time as the scraper writes it: 'yyyy-MM-dd HH:mm:ss'.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-POINT_DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity|inf)$"
-COMMA_DECIMAL_PATTERN = r"^[+-]?[0-9]+,[0-9]+$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+POINT_DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(NaN|Infinity|inf)\z"
+COMMA_DECIMAL_PATTERN = r"^[+-]?[0-9]+,[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,47 +13,35 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbands.functions.bands import band_count_sql, drop_repeated, nudge_repeated
 from railbands.functions.parsing import WALLCLOCK_PATTERN
+from railbands.operators.numbering import row_index
 from railbands.operators.profiling import long_values
 from railbands.operators.quantiles import exact_quantiles
 from railbands.spec import TRIPS, TripSpec
 
-# Largest dictionary accepted per column; a dictionary becomes model state and one-hot width.
-MAX_CATEGORIES = 100_000
-
-
 def _category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return (long_values(df, cols).where(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
 
 
-def category_dictionaries(df: DataFrame, cols: Sequence[str], max_categories: int | None = None) -> DataFrame:
+def category_dictionaries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, value, id, count)``: per column, non-NULL values ranked from 0 by count
-    descending, ties by value in code-point order.  One scan and one aggregate for all columns.
-
-    Each column's dictionary is ranked in one task, so with ``max_categories`` the distinct counts are
-    checked first (one small aggregate) and a column with more values is refused before any ranking.
-    """
-    counts = _category_counts(df, cols)
-    if max_categories is not None:
-        sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
-        too_big = [r["column_name"] for r in sizes if r["n"] > max_categories]
-        if too_big:
-            raise ValueError(f"{too_big} have more than {max_categories} categories")
-    rank = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.withColumn("id", (F.row_number().over(rank) - 1).cast("int")).select(
-        "column_name", "value", "id", "count")
-
-
-def collect_dictionaries(dictionaries: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Labels of each column in id order (the dictionaries are size-checked when built)."""
-    rows = dictionaries.select("column_name", "value", "id").collect()
+    descending, ties by value in code-point order.  One scan and one aggregate for all columns; the
+    ranking is spread over ranges of values, so a column may have any number of them."""
+    ranked = row_index(_category_counts(df, cols), [F.col("count").desc(), F.col("value").asc()], "id", ["column_name"])
+    return ranked.select("column_name", "value", F.col("id").cast("int").alias("id"), "count")
+
+
+def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Labels of each column in id order, ranked as in :func:`category_dictionaries`.
+
+    They become model state, so they must fit the driver, as in every Spark ML indexer."""
     labels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["id"])):
+    for r in sorted(_category_counts(df, cols).collect(), key=lambda r: (-r["count"], r["value"])):
         labels[r["column_name"]].append(r["value"])
     return labels
 
@@ -109,7 +97,7 @@ class TripEncoder:
         exprs.append(f"{band_count_sql(s.price, self.price_splits)} AS `{s.label}`")
         exprs.append(f"{band_count_sql(s.duration, self.duration_splits)} AS `{s.bucket_column}`")
         for c in s.time_columns:
-            exprs.append(f"CASE WHEN `{c}` RLIKE '{WALLCLOCK_PATTERN}' THEN try_cast(`{c}` AS TIMESTAMP_NTZ) "
+            exprs.append(f"CASE WHEN `{c}` RLIKE r'{WALLCLOCK_PATTERN}' THEN try_cast(`{c}` AS TIMESTAMP_NTZ) "
                          f"END AS `{c}_time`")
         codes = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
         return PipelineModel(stages=[indexer, codes])
@@ -137,10 +125,8 @@ class TripEncoder:
         return out.select(*df.columns, *cols, bucket)
 
 
-def fit_trip_encoder(valid: DataFrame, spec: TripSpec = TRIPS,
-                     max_categories: int = MAX_CATEGORIES) -> TripEncoder:
+def fit_trip_encoder(valid: DataFrame, spec: TripSpec = TRIPS) -> TripEncoder:
     """Fit dictionaries, price cuts and duration cuts on ``valid`` rows (repeated rows counted)."""
-    dictionaries = collect_dictionaries(category_dictionaries(valid, spec.categorical, max_categories),
-                                        spec.categorical)
+    dictionaries = fit_dictionaries(valid, spec.categorical)
     cuts = fit_cuts_of(valid, {spec.price: spec.price_bands, spec.duration: spec.duration_buckets})
     return TripEncoder(dictionaries, cuts[spec.price], cuts[spec.duration], spec)

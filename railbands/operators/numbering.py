@@ -19,6 +19,7 @@ from railbands.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id puts the partition index above bit 33.
 _PARTITION_SHIFT = 1 << 33
+_BROADCAST_GROUPS = 10_000
 
 
 def row_index(
@@ -49,6 +50,9 @@ def row_index(
     numbered = ranged.withColumn(name, offset + local)
     if not partition_by:
         return numbered
-    starts = numbered.groupBy(*partition_by).agg(F.min(name).alias("_start"))
+    starts = numbered.groupBy(*partition_by).agg(F.min(name).alias("_start")).checkpoint()
+    # A few groups hold very many rows each, so their first numbers go to the rows; many groups are joined.
+    if starts.count() <= _BROADCAST_GROUPS:
+        starts = F.broadcast(starts)
     joined = join_null_safe(numbered, starts, list(partition_by))
     return joined.withColumn(name, F.col(name) - F.col("_start")).drop("_start")

@@ -91,14 +91,12 @@ def log_split_shapes(data: ModelData, share: float) -> tuple[int, int]:
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
-    """Cached training rows spread over at least as many partitions as the cluster has cores, since the
-    estimators parallelise over input partitions (a small input file would otherwise train in one task)."""
+    """Cached training rows dealt over ``spark.sql.shuffle.partitions`` partitions, since the estimators
+    parallelise over partitions.  The number never follows from the cores at hand, so a forest's random
+    samples are the same on any cluster with the same setting."""
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    target = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < target:
-        rows = rows.repartition(target)
-    return rows.persist()
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).persist()
 
 
 def fit_model(data: ModelData, name: str, **params) -> PipelineModel:

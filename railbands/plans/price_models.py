@@ -125,7 +125,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "bayes-model")
     save_model(pipeline, path)
     other = spark.newSession()
-    loaded = load_model(path)
+    loaded = load_model(path, other)
     trips = valid_trips(read_quotes(other, data_dir))
     scored = loaded.transform(trips)
     scored = model_rows(scored).where(
@@ -169,6 +169,13 @@ def saved_request_scorer(spark: SparkSession, quotes: DataFrame, path: str | Non
     return load_model(path)
 
 
+def request_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests of each day ask for a trip of each predicted price band."""
+    days = read_table(spark, data_dir, "quote_requests").select("request_id", F.to_date("requested_at").alias("request_day"))
+    return (score_quote_requests(spark, data_dir).where("prediction is not null").join(days, "request_id")
+            .groupBy("request_day", F.col("prediction").cast("int").alias("prediction")).agg(F.count(F.lit(1)).alias("requests")))
+
+
 def score_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = saved_request_scorer(spark, _quotes(spark, data_dir))
     return score_requests(scorer, read_table(spark, data_dir, "quote_requests"))

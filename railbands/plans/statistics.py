@@ -57,6 +57,18 @@ def price_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(TRIPS.price).alias("max_price"))
 
 
+def route_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, price range and price bands of each route, to see which routes a single band covers."""
+    bands = banded(valid(spark, data_dir)).where(F.col(TRIPS.label).isNotNull())
+    # Counted per band first, so that a busy route is reduced in every task.
+    return bands.groupBy("origin", "destination", TRIPS.label).agg(
+        F.count(F.lit(1)).alias("n"), F.min(TRIPS.price).alias("low"), F.max(TRIPS.price).alias("high"),
+    ).groupBy("origin", "destination").agg(
+        F.sum("n").alias("trips"), F.min("low").alias("min_price"), F.max("high").alias("max_price"),
+        F.min(TRIPS.label).alias("min_label"), F.max(TRIPS.label).alias("max_label"),
+        F.count(F.lit(1)).cast("int").alias("bands"))
+
+
 def price_band_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = fit_cuts(valid(spark, data_dir), TRIPS.price, TRIPS.price_bands)
     return nudged_cut_table(spark, cuts)

@@ -10,26 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from railbands.session import ensure_checkpoint_dir
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or a folder of part files with a header; types inferred unless ``schema`` is given."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read a CSV file or a folder of part files with a header; types inferred unless ``schema`` is given.
+
+    The columns of ``schema`` are found by their names in the header, in whatever order the file has them;
+    a missing one is an error and others are left out.  Quoted text may hold line breaks.  A file is then
+    read by one task, so pass ``line_breaks=False`` for a large single file that has none.
+    """
+    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", line_breaks)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.option("inferSchema", True).csv(path)
+    wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    header = reader.csv(path).columns
+    missing = [f.name for f in wanted.fields if header and f.name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    types = {f.name: f.dataType for f in wanted.fields}
+    in_file = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header]) if header else wanted
+    return reader.schema(in_file).csv(path).select(*[f"`{f.name}`" for f in wanted.fields])
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
              partition_by: list[str] | None = None, keep_spaces: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header.
 
-    ``single_file`` funnels the rows through one writer task and should only be asked for small outputs;
-    a sorted ``df`` keeps its order there because ``coalesce(1)`` does not shuffle.  ``keep_spaces``
+    ``single_file`` funnels the rows through one writer task and should only be asked for small outputs.
+    The rows are checkpointed first, so everything before the write runs in parallel; a sorted ``df`` keeps
+    its order because ``coalesce(1)`` does not shuffle.  ``keep_spaces``
     writes text values without trimming their surrounding spaces.
     """
-    out = df.coalesce(1) if single_file else df
+    if single_file:
+        ensure_checkpoint_dir(df.sparkSession)
+    out = df.checkpoint().coalesce(1) if single_file else df
     writer = out.write.mode(mode).option("header", True).option("encoding", "UTF-8")
     if keep_spaces:
         writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -190,10 +190,3 @@ def test_flatten_struct(spark):
     df = spark.createDataFrame([((1, "a"), 7)], "s struct<_1:int,_2:string>, n int")
     out = flatten_struct(df, "s", {"_2": "id"})
     assert out.columns == ["n", "_1", "id"] and out.first().id == "a"
-
-
-def test_oversized_dictionary_is_refused(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("x"))
-    with pytest.raises(ValueError):
-        category_dictionaries(df, ["x"], max_categories=10)
-    assert category_dictionaries(df, ["x"], max_categories=50).count() == 50
