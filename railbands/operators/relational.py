@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+INPUT_PARTITIONS_CONF = "spark.railbands.input.partitions"
+
 
 def sql_view(spark, query: str, **tables: DataFrame) -> DataFrame:
     """Run a Spark SQL ``query`` over DataFrames bound to names: ``{name}`` in the text refers to
@@ -77,20 +79,18 @@ def preview_rows(df: DataFrame, n: int, order_by: Sequence[Column], position: st
 def dedupe_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``; for rows that are copies of each other, any copy.
 
-    Plans as a hash aggregate with a map-side partial step, so a key repeated many times is collapsed
+    Plans as an aggregate with a map-side partial step, so a key repeated many times is collapsed
     before the shuffle.
     """
     return df.dropDuplicates(list(key))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least as many partitions as the cluster has cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions``, by default as many as the setting ``spark.railbands.input.partitions`` names.
 
-    A small input file is read as one partition, which would run CPU-heavy per-row work (parsing,
-    unpivoting, model fitting) in a single task.  Large inputs already have enough partitions and are
-    returned unchanged, so this adds no shuffle at scale.  Streams are returned unchanged.
+    A single small file is read as one partition, which would run CPU-heavy per-row work (parsing,
+    unpivoting, model fitting) in one task.  Without a number the rows stay as they were read, which is
+    right for large inputs.  Streams are returned unchanged.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions = partitions or df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df

@@ -7,8 +7,8 @@ Every stream keeps its progress in a checkpoint folder, so a stopped query resta
 * running counts keep their totals in Spark's state store and append each batch's *updated* totals, tagged
   with the batch id, to a log table; the current table is the newest total per key.  A batch that is
   replayed after a failure writes the same totals again, so nothing is counted twice;
-* CSV ingestion remembers each file's header in per-file state (``applyInPandasWithState``, one small
-  string per file) and types the lines with the same JVM-side parser as the batch job.
+* CSV ingestion keeps each file's header in a table, types the lines of each batch with the batch job's parser,
+  and writes good rows and rejected lines to tables of their own.
 
 Counting streams keep no watermark on purpose: late quotes must still update the day they belong to, and
 the state is bounded by the number of distinct keys (categories, or days x bands), not by the rows.
@@ -16,10 +16,11 @@ the state is bounded by the number of distinct keys (categories, or days x bands
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from railbands.functions.bands import band_count, nudge_repeated
 from railbands.models.encoding import fit_cuts
@@ -31,10 +32,9 @@ from railbands.plans.cleaning import valid_rows, valid_trips
 from railbands.plans.price_models import saved_request_scorer, score_requests
 from railbands.session import new_work_dir
 from railbands.sources.csv_io import is_file
-from railbands.sources.deliveries import GOOD_SCHEMA, REJECT_SCHEMA, parse_with_headers
+from railbands.sources.deliveries import GOOD_SCHEMA, REJECT_SCHEMA, good_rows, header_lines, parse_lines, rejected_rows
 from railbands.sources.tables import CSV_LINES_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA, read_quotes, table_path
 from railbands.spec import TRIPS
-from railbands.streaming import headers
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -154,31 +154,46 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- CSV ingestion -------------------------------------------------------------------------------
 
-_WITH_HEADER = T.StructType([*CSV_LINES_SCHEMA.fields, T.StructField("header_line", T.StringType())])
-_HEADER_STATE = T.StructType([T.StructField("header_line", T.StringType())])
+_BATCHES_SCHEMA = "batch_id bigint, attempt string"
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Attach each file's header line to its data lines; the header is kept in per-file state."""
-    headers.ship_to_workers()
-    return lines.groupBy("file_name").applyInPandasWithState(
-        headers.attach_header, _WITH_HEADER, _HEADER_STATE, "append", GroupStateTimeout.NoTimeout)
+def start_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Type delivered lines into ``<out>/quotes`` and ``<out>/quarantine``.
 
+    ``<out>/headers`` remembers the header line of every file seen, for lines that arrive in later batches.
+    A batch counts once its attempt stands in ``<out>/batches``, which is written last, so what a stopped
+    attempt left behind is never read."""
 
-def start_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    parsed = parse_with_headers(with_headers(lines))
-    outcome = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("rejected"))
-    return append_to_table(parsed.withColumn("outcome", outcome), out, checkpoint, available_now,
-                           partition_by=["outcome"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
+        batch = batch.persist()
+        batch.where(F.col("line_no") == 1).write.mode("append").parquet(f"{out}/headers")
+        headers = header_lines(spark.read.schema(CSV_LINES_SCHEMA).parquet(f"{out}/headers"))
+        parsed = parse_lines(batch, headers).withColumn("attempt", F.lit(attempt)).persist()
+        try:
+            for name, rows in (("quotes", good_rows(parsed, "attempt")), ("quarantine", rejected_rows(parsed, "attempt"))):
+                rows.write.mode("append").partitionBy("attempt").parquet(f"{out}/{name}")
+            done = spark.createDataFrame([(batch_id, attempt)], _BATCHES_SCHEMA)
+            done.coalesce(1).write.mode("append").parquet(f"{out}/batches")
+        finally:
+            parsed.unpersist()
+            batch.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def ingested_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """The good rows and the quarantine of a CSV ingestion stream."""
-    parsed = spark.read.parquet(out)
-    good = parsed.where(F.col("outcome") == "good").select(*[F.col(f.name).cast(f.dataType) for f in GOOD_SCHEMA])
-    bad = parsed.where(F.col("outcome") == "rejected").select(
-        *[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA])
-    return good, bad
+    """The good rows and the quarantine of a CSV ingestion stream: one finished attempt of each batch."""
+    batches = spark.read.schema(_BATCHES_SCHEMA).parquet(f"{out}/batches")
+    finished = batches.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).select("attempt")
+
+    def table(name: str, schema: T.StructType) -> DataFrame:
+        stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+        return stored.parquet(f"{out}/{name}").join(finished, "attempt", "left_semi").drop("attempt")
+
+    return table("quotes", GOOD_SCHEMA), table("quarantine", REJECT_SCHEMA)
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:

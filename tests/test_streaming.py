@@ -106,6 +106,9 @@ def test_ingest_stream_with_headers_in_earlier_batches(spark, small_dir):
         _feed(batch, source)
         stream = jobs.read_stream(spark, str(source), CSV_LINES_SCHEMA, files_per_batch=1)
         jobs.run_to_end(jobs.start_ingest(stream, str(work / "out"), str(work / "ckpt")))
+    # What a stopped attempt wrote must not be read.
+    spark.read.parquet(str(work / "out/quotes")).limit(5).withColumn("attempt", F.lit("stopped")).write.mode(
+        "append").partitionBy("attempt").parquet(str(work / "out/quotes"))
     good, bad = jobs.ingested_tables(spark, str(work / "out"))
     parsed = parse_lines(lines)
     assert _rows(good) == _rows(good_rows(parsed))
