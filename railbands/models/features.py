@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +35,14 @@ def block_widths(model: PipelineModel) -> list[int]:
     return [int(n) - 1 for n in model.stages[1].categorySizes]
 
 
-def block_offsets(model: PipelineModel) -> list[int]:
-    offsets, total = [], 0
-    for w in block_widths(model):
-        offsets.append(total)
-        total += w
-    return offsets
+def vector_slots(df: DataFrame, col: str = "features") -> DataFrame:
+    """Replace vector column ``col`` by ``slots`` (the set slot numbers, ascending) and ``size``.
 
-
-def vector_slots(df: DataFrame, col: str = "features", size: int | None = None) -> DataFrame:
-    """Replace vector column ``col`` by ``slots`` (the set slot numbers, ascending) and ``size``."""
-    arr = vector_to_array(F.col(col))
-    slots = F.filter(F.transform(arr, lambda v, i: F.when(v != 0, i)), lambda i: i.isNotNull())
+    A sparse vector holds its slot numbers already; only the dense ones, which Spark uses for short vectors,
+    are searched for them."""
+    vector = F.unwrap_udt(col)
+    values = vector["values"]
+    dense = F.filter(F.transform(values, lambda v, i: F.when(v != 0, i)), lambda i: i.isNotNull())
     others = [c for c in df.columns if c != col]
-    return df.select(*others, slots.alias("slots"), F.size(arr).alias("size"))
+    return df.select(*others, F.coalesce(vector["indices"], dense).alias("slots"),
+                     F.coalesce(vector["size"], F.size(values)).alias("size"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbands.operators.joins import join_null_safe
+from railbands.session import ensure_checkpoint_dir
 
 SKETCH_ERROR = 0.001
 
@@ -36,14 +37,13 @@ def _valid_values(df: DataFrame, col: str, group_cols: Sequence[str], finite: bo
 
 
 def _default_ranges(df: DataFrame) -> int:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(n, 1024))
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def range_buckets(counts: DataFrame, value: str, ranges: int, out: str = "_b") -> DataFrame:
     """Add an int column ``out``: which of about ``ranges`` ordered value ranges a row falls in."""
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.approxQuantile(value, probs, SKETCH_ERROR) if ranges > 1 else []
+    bounds = counts.approxQuantile(value, probs, min(SKETCH_ERROR, 0.5 / ranges)) if ranges > 1 else []
     splits = [float("-inf"), *sorted({b for b in bounds if b == b and abs(b) != float("inf")}), float("inf")]
     if len(splits) < 3:
         return counts.withColumn(out, F.lit(0))
@@ -77,7 +77,9 @@ def exact_quantiles(
     else:
         source = df.withColumn("_k", F.col(k).cast("int"))
     vals = _valid_values(source, col, [*g, "_k"])
-    counts = vals.groupBy(*g, "_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ensure_checkpoint_dir(df.sparkSession)
+    # Stored, since the range bounds and the cuts both read the counts and the source should be read once.
+    counts = vals.groupBy(*g, "_k", "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     counts = range_buckets(counts, "_v", ranges or _default_ranges(df))
 
     per_range = counts.groupBy(*g, "_k", "_b").agg(F.sum("_c").alias("_bc"))

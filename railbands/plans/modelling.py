@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +22,7 @@ from railbands.functions.keyed import keyed_uniform
 from railbands.models.classifiers import CLASSIFIERS, naive_bayes
 from railbands.models.encoding import TripEncoder, fit_trip_encoder
 from railbands.models.evaluation import model_metrics
-from railbands.models.features import block_offsets, block_widths, fit_feature_vectors
+from railbands.models.features import block_widths, fit_feature_vectors
 from railbands.operators.relational import spread
 from railbands.plans.cleaning import valid_trips
 from railbands.session import ensure_checkpoint_dir, output_root
@@ -65,20 +66,18 @@ def model_rows(encoded: DataFrame, spec: TripSpec = TRIPS) -> DataFrame:
 def prepare_model_data(quotes: DataFrame, spec: TripSpec = TRIPS) -> ModelData:
     """Fit dictionaries, cuts and one-hot widths on the whole working set (the preset's fit scope).
 
-    The working set is spread over the cores first when it arrives in fewer partitions (a no-op for
-    large inputs), so encoding, fitting and scoring all run in parallel."""
-    trips = spread(valid_trips(quotes, spec))
-    cached = trips.persist()
+    The encoded rows, a few integers each, are stored once: split counts, training and scoring read them
+    from there instead of encoding the quotes again."""
+    ensure_checkpoint_dir(quotes.sparkSession)
+    trips = spread(valid_trips(quotes, spec)).persist()
     try:
-        encoder = fit_trip_encoder(cached, spec)
-        rows = model_rows(encoder.transform(cached), spec)
-        vectors = fit_feature_vectors(rows, spec.feature_columns)
+        encoder = fit_trip_encoder(trips, spec)
+        rows = model_rows(encoder.transform(trips), spec).select(
+            spec.key, spec.label, *spec.feature_columns, keyed_uniform(F.col(spec.key), spec.split_seed).alias("u")).checkpoint()
     finally:
-        cached.unpersist()
-    rows = model_rows(encoder.transform(trips), spec)
-    data = vectors.transform(rows).select(
-        spec.key, spec.label, *spec.feature_columns, "features",
-        keyed_uniform(F.col(spec.key), spec.split_seed).alias("u"))
+        trips.unpersist()
+    vectors = fit_feature_vectors(rows, spec.feature_columns)
+    data = vectors.transform(rows).select(spec.key, spec.label, *spec.feature_columns, "features", "u")
     return ModelData(encoder, vectors, data, spec)
 
 
@@ -118,38 +117,32 @@ def metrics_path(spark: SparkSession) -> str:
     return f"{output_root(spark)}/metrics"
 
 
+def evaluate(model: PipelineModel, data: ModelData, name: str, metrics_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Score the model's test rows, store its metrics (replacing its earlier result) and return the rows.
+
+    The scored rows are stored too, since they feed both the metrics and the caller."""
+    scored = score(model, data, name, extra).checkpoint()
+    metrics_sink(model_metrics(scored, name), metrics_dir)
+    return scored
+
+
 def run_model_job(spark: SparkSession, quotes: DataFrame, name: str, metrics_dir: str | None = None,
                   data: ModelData | None = None) -> DataFrame:
-    """Fit model ``name``, score its test rows, store its metrics (replacing its earlier result) and
-    return the scored test rows ``(id, label, prediction)``.
-
-    The scored rows are cached, since they feed both the metrics and the caller; call ``unpersist()``
-    on the result when done with it."""
+    """Fit model ``name`` and return its scored test rows ``(id, label, prediction)``; its metrics are stored."""
     data = data or prepare_model_data(quotes)
-    model = fit_model(data, name)
-    scored = score(model, data, name).persist()
-    metrics_sink(model_metrics(scored, name), metrics_dir or metrics_path(spark))
-    return scored
+    return evaluate(fit_model(data, name), data, name, metrics_dir or metrics_path(spark))
 
 
-def compare_models(spark: SparkSession, quotes: DataFrame, metrics_dir: str | None = None) -> DataFrame:
-    """Train and score the five models in order on one encoding; return one metrics row per model."""
-    path = metrics_dir or metrics_path(spark)
+def run_all_models(spark: SparkSession, quotes: DataFrame, metrics_dir: str | None = None) -> dict[str, DataFrame]:
+    """Train and score the five models in order on one encoding; the scored test rows of each."""
     data = prepare_model_data(quotes)
-    rows = data.rows.persist()
-    data = ModelData(data.encoder, data.vectors, rows, data.spec)
-    results = []
-    try:
-        for name in MODEL_ORDER:
-            scored = run_model_job(spark, quotes, name, path, data)
-            results.append(model_metrics(scored, name).first())
-            scored.unpersist()
-    finally:
-        rows.unpersist()
-    # One row per model: what this run stored, independent of later writes to the shared table.
-    return spark.createDataFrame(
-        [(r["model"], r["n_test"], r["hits"], r["accuracy"]) for r in results],
-        "model string, n_test bigint, hits bigint, accuracy double")
+    return {name: run_model_job(spark, quotes, name, metrics_dir, data) for name in MODEL_ORDER}
+
+
+def compare_models(spark: SparkSession, quotes: DataFrame, metrics_dir: str | None = None) -> DataFrame:
+    """One metrics row per model of one run of all models."""
+    rows = [model_metrics(scored, name) for name, scored in run_all_models(spark, quotes, metrics_dir).items()]
+    return reduce(DataFrame.unionByName, rows).select("model", "n_test", "hits", "accuracy")
 
 
 # ---- inspection of fitted models -------------------------------------------------------------------
@@ -212,10 +205,6 @@ def split_shape_table(data: ModelData) -> DataFrame:
     return agg.select(F.inline(cells))
 
 
-def offsets_of(data: ModelData) -> list[int]:
-    return block_offsets(data.vectors)
-
-
 def bayes_model(data: ModelData, train_share: float | None) -> PipelineModel:
     train = data.rows if train_share is None else data.side(train_share, True)
     train = training_rows(train.select(data.spec.label, "features"))

@@ -143,7 +143,7 @@ def request_scorer(model: PipelineModel, encoder, vectors: PipelineModel) -> Pip
                     f"END AS `{c}_id`" for c in cats)
     bucket = f"{band_count_sql(s.duration, encoder.duration_splits)} AS `{s.bucket_column}`"
     codes = SQLTransformer(statement=f"SELECT *, {ids}, {bucket} FROM __THIS__")
-    known = " AND ".join(f"`{c}` IS NOT NULL" for c in s.feature_columns)
+    known = " AND ".join(f"`{c}` IS NOT NULL" for c in s.id_columns)
     guard = SQLTransformer(statement=f"SELECT *, CASE WHEN {known} THEN prediction END AS request_prediction "
                                      f"FROM __THIS__")
     return PipelineModel(stages=[indexer, codes, vectors, model, guard])
@@ -356,7 +356,7 @@ UNION ALL
 SELECT slot, 1.0::DOUBLE, CASE WHEN zeros > 0 THEN 1 ELSE 0 END FROM seen WHERE ones > 0"""
 
 _REQUEST_ROWS = f"""SELECT r.request_id AS rid, r.request_id AS id, NULL::INTEGER AS label,
-         CASE WHEN {' AND '.join(f'r.{c} IS NOT NULL' for c in _IDS)} THEN {_slots_sql('r')} END AS slots
+         CASE WHEN {' AND '.join(f'r.{c} IS NOT NULL' for c in TRIPS.id_columns)} THEN {_slots_sql('r')} END AS slots
   FROM (
     SELECT v.request_id, {', '.join(f'j_{c}.id AS {c}_id' for c in TRIPS.categorical)},
            CASE WHEN v.duration IS NULL OR (CAST(v.duration AS VARCHAR) = 'nan') THEN NULL
