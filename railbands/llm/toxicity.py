@@ -138,7 +138,7 @@ def text_score(text: str | None, model: tuple[dict[str, float], float]) -> float
 
 
 def remove_toxic(docs: DataFrame, model: tuple[dict[str, float], float], text_col: str = "text",
-                 threshold: float = 0.5) -> DataFrame:
+                 threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose whole texts score below ``threshold``, with all their columns."""
     return keep_rows(docs, text_col, lambda: lambda texts: [text_score(t, model) < threshold for t in texts])
 
