@@ -157,7 +157,7 @@ def slot_names(data: ModelData) -> list[str]:
             names += [f"{col}={v}" for v in range(width)]
         else:
             raw = col[: -len("_id")]
-            labels = data.encoder.dictionaries[raw]
+            labels = data.encoder.labels[raw]
             names += [f"{raw}={labels[v]}" for v in range(width)]
     return names
 

@@ -139,7 +139,7 @@ def request_scorer(model: PipelineModel, encoder, vectors: PipelineModel) -> Pip
     s = TRIPS
     cats = list(s.categorical)
     indexer = encoder.stages().stages[0]
-    ids = ", ".join(f"CASE WHEN `_{c}_index` < {len(encoder.dictionaries[c])} THEN CAST(`_{c}_index` AS INT) "
+    ids = ", ".join(f"CASE WHEN `_{c}_index` < {len(encoder.labels[c])} THEN CAST(`_{c}_index` AS INT) "
                     f"END AS `{c}_id`" for c in cats)
     bucket = f"{band_count_sql(s.duration, encoder.duration_splits)} AS `{s.bucket_column}`"
     codes = SQLTransformer(statement=f"SELECT *, {ids}, {bucket} FROM __THIS__")

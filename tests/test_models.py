@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from railbands.functions.keyed import keyed_uniform
 from railbands.plans import encoding, price_models
 from railbands.plans.modelling import TRAIN_SHARE, prepare_model_data
+from railbands.plans.preparation import OUTPUTS, PreparationRun, run_preparation
 from railbands.sources.tables import read_quotes
 
 
@@ -85,21 +87,28 @@ def test_request_scores_are_null_only_for_unknown_categories(spark, small_dir):
 
 
 def test_preparation_refuses_existing_run_unless_asked(spark, small_dir):
-    import tempfile
-
-    import pytest as _pytest
-
-    from railbands.plans.preparation import run_preparation
-
     run_dir = tempfile.mkdtemp(prefix="prep-") + "/Result"
     quotes = read_quotes(spark, small_dir)
     first = {r.output: r.rows for r in run_preparation(spark, quotes, run_dir).collect()}
-    with _pytest.raises(FileExistsError):
+    with pytest.raises(FileExistsError):
         run_preparation(spark, quotes, run_dir)
     again = {r.output: r.rows for r in run_preparation(spark, quotes, run_dir, overwrite=True).collect()}
     assert again == first and first["correlation"] == 36 and first["price_histogram"] == 50
 
 
+@pytest.mark.parametrize("stop_after", ["sample", "encoded_sample"])
+def test_resumed_preparation_equals_an_uninterrupted_one(spark, small_dir, tmp_path, stop_after):
+    quotes = read_quotes(spark, small_dir)
+    whole, stopped = (PreparationRun(spark, quotes, f"{tmp_path}/{name}") for name in ("whole", "stopped"))
+    whole.run()
+    stopped.run(stop_after=stop_after)
+    rerun = [r.output for r in stopped.run(resume=True).collect() if r.rerun]
+    assert rerun == OUTPUTS[OUTPUTS.index(stop_after) + 1:]
+    for output in OUTPUTS:
+        assert sorted(map(str, stopped.read(output).collect())) == sorted(map(str, whole.read(output).collect()))
+    assert not any(r.rerun for r in stopped.run(resume=True).collect())
+
+
 def _u(seed, key):
     import hashlib
 

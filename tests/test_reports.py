@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from railbands.models.encoding import category_dictionaries, fit_dictionaries
 from railbands.plans import cleaning, deliveries, price_models, statistics
 from railbands.sources.csv_io import csv_scan, csv_sink
 from railbands.sources.tables import read_quotes, read_table
@@ -35,14 +34,6 @@ def test_request_band_mix(spark, small_dir):
     assert {(r.request_day, r.prediction): r.requests for r in price_models.request_band_mix(spark, small_dir).collect()} == want
 
 
-def test_dictionaries_of_any_size(spark):
-    df = spark.range(120_000).selectExpr("'v' || (id % 110000) AS x")
-    ranked = category_dictionaries(df, ["x"])
-    assert ranked.count() == 110_000
-    labels = fit_dictionaries(df, ["x"])["x"]
-    assert [r.value for r in ranked.orderBy("id").limit(20_000).collect()] == labels[:20_000]
-
-
 def test_csv_is_read_by_header_and_keeps_line_breaks(spark, tmp_path):
     df = spark.createDataFrame([("PARIS", "ROME\nTERMINI", 2), ("LYON", "NICE", 1)], "destination string, origin string, n int")
     csv_sink(df.orderBy("n"), f"{tmp_path}/trips", single_file=True)

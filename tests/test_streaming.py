@@ -11,9 +11,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from railbands.plans.cleaning import valid_trips
+from railbands.plans.price_models import saved_request_scorer, score_requests
 from railbands.plans.statistics import price_splits
 from railbands.sources.deliveries import good_rows, parse_lines, rejected_rows
-from railbands.sources.tables import CSV_LINES_SCHEMA, QUOTE_SCHEMA, read_quotes, read_table
+from railbands.sources.tables import CSV_LINES_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA, read_quotes, read_table
 from railbands.streaming import jobs
 
 
@@ -52,6 +53,18 @@ def test_clean_stream_restarts_exactly_once(spark, small_dir):
     assert _rows(got.select(*valid_trips(quotes).columns)) == _rows(valid_trips(quotes))
 
 
+def test_scoring_stream_restarts_exactly_once(spark, small_dir):
+    work = Path(tempfile.mkdtemp(prefix="stream-score-"))
+    requests = read_table(spark, small_dir, "quote_requests")
+    scorer = saved_request_scorer(spark, read_quotes(spark, small_dir))
+    files = _split_into_files(requests, work, 3)
+    for batch in (files[:1], files[1:]):
+        _feed(batch, work / "source")
+        stream = jobs.read_stream(spark, str(work / "source"), REQUEST_SCHEMA, files_per_batch=1)
+        jobs.run_to_end(jobs.append_to_table(score_requests(scorer, stream), str(work / "out"), str(work / "ckpt")))
+    assert _rows(spark.read.parquet(str(work / "out"))) == _rows(score_requests(scorer, requests))
+
+
 def test_value_count_stream_does_not_double_count(spark, small_dir):
     work = Path(tempfile.mkdtemp(prefix="stream-counts-"))
     quotes = read_quotes(spark, small_dir)
