@@ -69,14 +69,15 @@ def windows_hash(hashes: RangeHashes, place: np.ndarray, near: np.ndarray, far:
     return hashes.of(place - far, place - near + window) ^ _mix((near * 65536 + far + 1).astype(np.uint64))
 
 
-def find_anchors(data: bytes, hashes: RangeHashes, window: int = WINDOW, reach: int = REACH) -> np.ndarray:
+def find_anchors(data: bytes, hashes: RangeHashes, window: int = WINDOW, reach: int = REACH, part_bytes: int = PART) -> np.ndarray:
     """Columns ``(anchor, nearest, farthest, shared digit, hash of the windows)`` for each anchor of ``data``.
 
-    The windows that begin ``nearest`` to ``farthest`` bytes before the anchor chose it.
+    The windows that begin ``nearest`` to ``farthest`` bytes before the anchor chose it.  Windows on both sides of a
+    cut between parts can choose the same anchor, which then has a row for each side.
     """
     found = [np.empty((5, 0), np.int64)]
-    for start in range(0, len(data) - window + 1, PART):
-        part = hashes.read(data[start:start + PART + window - 1])
+    for start in range(0, len(data) - window + 1, part_bytes):
+        part = hashes.read(data[start:start + part_bytes + window - 1])
         grams = part.grams(window - reach + 1)
         # The place in the low bits makes the leftmost of equal grams the smallest.
         least = (grams & ~np.uint64(0xFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
@@ -132,7 +133,8 @@ def sort_pass(rows: DataFrame) -> DataFrame:
         *PLACE, (F.col("copies") > 1).alias("repeated"), (F.col("mixed") & goes_on).alias("deeper"))
 
 
-def repeated_ranges(texts: DataFrame, window: int = WINDOW, reach: int = REACH, block: int = BLOCK) -> DataFrame:
+def repeated_ranges(texts: DataFrame, window: int = WINDOW, reach: int = REACH, block: int = BLOCK,
+                    part_bytes: int = PART) -> DataFrame:
     """``(text_key, begin, end)``: byte ranges of ``texts(text_key, data)`` whose windows all start elsewhere too.
 
     Rows with equal text keys are copies of one text; ranges may overlap.
@@ -140,7 +142,7 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW, reach: int = REACH,
     def anchors(batches: Iterator[list]) -> Iterator[list]:
         hashes = RangeHashes()
         for keys, data in batches:
-            parts = [find_anchors(d, hashes, window, reach) for d in data.to_pylist()]
+            parts = [find_anchors(d, hashes, window, reach, part_bytes) for d in data.to_pylist()]
             owner = np.repeat(keys.to_numpy(), [p.shape[1] for p in parts])
             anchor, near, far, shared, whole = np.concatenate(parts, axis=1)
             yield [owner, anchor.astype(np.int32), near.astype(np.int32), far.astype(np.int32), shared, whole,
@@ -177,7 +179,7 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW, reach: int = REACH,
 
     first = sort_pass(map_batches(texts, anchors, PLACE).checkpoint()).checkpoint()
     # The text around the anchors that go on; each text is fetched once, however many copies it has.
-    places = (first.where("deeper").dropDuplicates(["text_key", "anchor"]).groupBy("text_key")
+    places = (first.where("deeper").dropDuplicates(["text_key", "anchor", "near", "far"]).groupBy("text_key")
               .agg(F.collect_list(F.struct("anchor", "near", "far", "shared", "repeated")).alias("places")))
     held = texts.groupBy("text_key").agg(F.any_value("data").alias("data")).join(places, "text_key")
     around = map_batches(held, cut, {"text_key": "bigint", "anchor": "int", "near": "int", "far": "int", "shared": "bigint",
@@ -187,7 +189,7 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW, reach: int = REACH,
     left = second.where("deeper").select(
         "text_key", "anchor", F.col("near").alias("low"), F.col("far").alias("high"), F.col("shared").alias("digit"),
         (F.col("witness") | F.col("repeated")).alias("settled")).dropDuplicates(["text_key", "anchor", "low"])
-    left = around.join(left, ["text_key", "anchor"]).select(
+    left = around.join(left, ["text_key", "anchor"]).where("low between near and far").select(
         "text_key", "anchor", "near", "far", F.col("digit").alias("shared"), F.col("settled").alias("witness"), "around", "low", "high")
     third = sort_pass(map_batches(left, digits(1), PLACE).checkpoint())
     return ranges(first).unionByName(ranges(second)).unionByName(ranges(third))
@@ -205,19 +207,20 @@ def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-                   reach: int = REACH, block: int = BLOCK) -> DataFrame:
+                   reach: int = REACH, block: int = BLOCK, part_bytes: int = PART) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` for every document.
 
     A byte of the UTF-8 text is removed if a string of ``window`` bytes that covers it also starts anywhere else
     in the table, the same document included.  Ranges never cross documents, and all are judged on the input.
     NULL texts count as empty; repeated rows are copies and lose all bytes if they are long enough; NULL ids stay;
-    other columns are ignored; an empty table gives no rows.  ``reach`` only trades speed for memory.
+    other columns are ignored; an empty table gives no rows.  ``reach`` and ``part_bytes`` only trade
+    speed for memory.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     data = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(data).alias("text_key"), data.alias("data"))
     texts = rows.select("text_key", "data").where(F.octet_length("data") >= window)
-    ranges = repeated_ranges(texts, window, reach, block).distinct()
+    ranges = repeated_ranges(texts, window, reach, block, part_bytes).distinct()
     lists = ranges.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
     def work(batches: Iterator[list]) -> Iterator[list]:

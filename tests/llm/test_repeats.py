@@ -40,6 +40,16 @@ def test_equals_comparison_of_every_window(spark, alphabet, window, reach, block
     assert sorted(map(tuple, found.collect()), key=str) == by_every_window(rows, window)
 
 
+def test_passages_that_end_near_cuts_between_parts(spark):
+    pick = random.Random(8)
+    letters = lambda n: "".join(pick.choice("abcdefgh") for _ in range(n))
+    long = letters(3000)
+    # Passages of little more than a window, around every cut of the long text.
+    rows = [(0, long)] + [(i, letters(20) + long[at:at + 44] + letters(20)) for i, at in enumerate(range(150, 2900, 37), 1)]
+    found = remove_repeats(documents(spark, rows), window=40, reach=24, block=4, part_bytes=200)
+    assert sorted(map(tuple, found.collect()), key=str) == by_every_window(rows, 40)
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = clashing(documents(spark, odd_texts()))
     rows = {(r.doc_id, r.n_bytes): r for r in remove_repeats(docs).collect()}
