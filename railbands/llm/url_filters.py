@@ -1,8 +1,10 @@
 """URL verdicts from host and path rules, and from the link graph where no rule fits.
 
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they block are distrusted seeds.  Trust
-spreads along links by personalised PageRank; distrust spreads against them, to hosts that link to bad ones.
-A host is blocked when its distrust reaches a threshold and exceeds its trust.
+spreads along links by personalised PageRank.  Distrust spreads against them: it is the chance that a reader who
+keeps following links from a host comes to a blocked page.  So it depends on where a host's own links lead, not
+on how many others link to the same bad host.  A host is blocked when its distrust reaches a threshold and exceeds
+its trust.
 """
 
 from __future__ import annotations
@@ -63,16 +65,18 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, trust, distrust)`` and ``links(source, target, weight)``.
 
-    Both scores are the seed's own plus the damped scores of neighbours, shared out by link weight.  Steps are
-    repeated until no score moves; the graph and the scores stay tables throughout.
+    Trust is the seed's own plus the damped trust of the hosts that link to it, each shared out over its links.
+    Distrust is the seed's own and, for the rest up to 1, the damped mean over the host's links of the distrust
+    they lead to.  Steps are repeated until no score moves; the graph and the scores stay tables throughout.
     """
     ensure_checkpoint_dir(seeds.sparkSession)
-    ways = (links.select(F.lit("trust").alias("kind"), "source", "target", "weight")
-            .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"),
-                                      F.col("source").alias("target"), "weight")))
-    total = ways.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
-    ways = ways.join(total, ["kind", "source"]).select(
-        "kind", F.col("source").alias("host"), "target", (damping * F.col("weight") / F.col("total")).alias("share")).checkpoint()
+    total = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    known = seeds.select(F.col("host").alias("source"), F.col("distrust").alias("blocked"))
+    shares = links.join(total, "source").join(known, "source", "left").select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share"), F.coalesce("blocked", F.lit(0.0)).alias("blocked"))
+    ways = (shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "share")
+            .unionByName(shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"),
+                                       (F.col("share") * (1 - F.col("blocked"))).alias("share"))).checkpoint())
     own = (seeds.select(F.lit("trust").alias("kind"), "host", F.col("trust").alias("score"))
            .unionByName(seeds.select(F.lit("distrust").alias("kind"), "host", F.col("distrust").alias("score")))
            .where("score > 0").checkpoint())

@@ -29,12 +29,21 @@ def test_rules_and_links(spark):
     assert rows[4] == ("farm.org", "/a", None, "block")  # most links to the blocked host come from it
     assert rows[6] == rows[7] == ("", "", None, "allow") and rows[8] == ("com", "", None, "allow")
     assert rows[None] == ("b.com", "/", "com/", "allow")
-    for distrust, verdict in ((0.1, "block"), (0.7, "allow")):
+    for distrust, verdict in ((0.1, "block"), (0.7, "block"), (0.9, "allow")):
         judged = {r.page_id: r.verdict for r in judge_urls(pages, distrust=distrust).collect()}
         assert (judged[4], judged[5]) == (verdict, "allow")  # the other host with such a link is trusted by a good one
     assert judge_urls(pages.limit(0)).collect() == []
 
 
+def test_many_hosts_that_link_to_one_blocked_host(spark):
+    # A made-up link farm, a host with few bad links among many, and one that only links to the farm.
+    rows = [(0, "http://x.net/es/", "")] + [(i, f"http://farm{i}.org/", link("x.net")) for i in range(1, 101)]
+    rows += [(200, "http://list.org/", link("x.net") + link("a.org") * 4), (201, "http://fan.org/", link("farm1.org") + link("farm2.org"))]
+    verdicts = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(verdicts[i] == "block" for i in range(101))
+    assert verdicts[200] == "allow" and verdicts[201] == "block"
+
+
 def test_archive_round_trip(spark, tmp_path):
     big, small = "é" * 700, "short"
     rows = [(1, "http://a/", big), (5, "http://b/\r\nX-Bad: 1", big), (3, None, big), (2, "u", small), (4, "u", small), (6, "u", None),
