@@ -1,7 +1,9 @@
 """Near-duplicate embeddings, found by search in a robust-pruned neighbour graph.
 
-Equal vectors are joined first.  The others are placed in cells around pivots, each vector in its two nearest
-cells, and searched in the nearest one.  Inside a cell, overlapping shards are indexed one by one: each vector
+Equal vectors are joined first.  The others are placed in cells around pivots that lie well apart, so that a dense
+group stays together.  Each vector is searched in its nearest cell, and found in every cell whose border is within
+a margin.  The margin is measured: sampled vectors are compared with all others, and it covers nearly all links
+found.  Inside a cell, overlapping shards are indexed one by one: each vector
 keeps a pruned list of neighbours, without those that a closer neighbour already leads to.  The lists of all
 shards are united into one flat graph.  A search walks greedily from the shards' medoids, then expands over all
 neighbours within range.  Every link is verified in double precision.  Each cell checks its own recall on a
@@ -29,6 +31,8 @@ SHARD_VECTORS = 500
 CANDIDATES, NEIGHBOURS, SPREAD = 32, 12, 1.2
 WIDER = 0.03  # the search expands through vectors that are this much below the threshold
 AUDITED, LEAST_RECALL = 32, 0.95
+MARGIN_QUERIES, MARGIN_STEPS, CELL_RECALL = 2000, 40, 0.995
+ROWS_AT_ONCE = 512
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -139,28 +143,111 @@ def linked_in_cell(vectors: np.ndarray, queries: np.ndarray, cosine: float) -> I
             yield q, near[near != q]
 
 
-def place_in_cells(distinct: DataFrame, cell_vectors: int) -> DataFrame:
-    """Each vector's two nearest cells, ``home`` marking the nearest.
+def lying_apart(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit ``vectors`` without those that have ``cosine`` or more to an earlier one that stays."""
+    kept = np.empty_like(vectors)
+    count = 0
+    for v in vectors:
+        if not count or (kept[:count] @ v).max() < cosine:
+            kept[count] = v
+            count += 1
+    return kept[:count]
+
+
+def beyond_borders(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest pivot of each unit vector, and its distance from the border of every pivot's cell.
+
+    A vector at most ``d`` away from one in another cell is at most ``d`` away from the border between them.
+    """
+    near = vectors @ pivots.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * (pivots[home] @ pivots.T), 1e-12))
+    return home, (near.max(axis=1, keepdims=True) - near) / apart
+
+
+def alike(labels: list, vectors: list) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
+    """``(label and length, row numbers, unit vectors)`` in pieces of bounded size."""
+    groups: dict[tuple[int, int], list[int]] = {}
+    for i, (label, vector) in enumerate(zip(labels, vectors, strict=True)):
+        groups.setdefault((label, len(vector)), []).append(i)
+    for key, rows in groups.items():
+        for at in range(0, len(rows), ROWS_AT_ONCE):
+            piece = rows[at:at + ROWS_AT_ONCE]
+            yield key, np.array(piece), unit(np.array([vectors[i] for i in piece]))
+
+
+def covering_margin(distinct: DataFrame, total: int, centres: dict[tuple[int, int], np.ndarray], cosine: float) -> float:
+    """The distance from a border within which nearly all links across it end.
+
+    Sampled vectors are compared with all others of their label.  No link reaches further than two linked
+    vectors can be apart, so that distance is taken where the sample has no links.
+    """
+    farthest = float(np.sqrt(2 - 2 * cosine))
+    sample = drawn(distinct, MARGIN_QUERIES / total, 1)
+    queries = {}
+    for key, rows, units in alike([r.label for r in sample], [r.vector for r in sample]):
+        if key in centres:
+            queries.setdefault(key, []).append((rows, np.array([sample[i].rep for i in rows]), units, beyond_borders(units, centres[key])[0]))
+    queries = {key: [np.concatenate(c) for c in zip(*parts, strict=True)] for key, parts in queries.items()}
+
+    def work(batches: Iterator[list]) -> Iterator[list]:
+        for reps, labels, vectors in batches:
+            reps, counts = reps.to_numpy(), {}
+            for key, rows, units in alike(labels.to_pylist(), vectors.to_pylist()):
+                if key not in queries:
+                    continue
+                numbers, own, asked, homes = queries[key]
+                at, q = np.nonzero((units @ asked.T >= cosine) & (reps[rows][:, None] != own))
+                steps = np.ceil(beyond_borders(units, centres[key])[1][at, homes[q]] / farthest * MARGIN_STEPS - 1e-9)
+                pairs, n = np.unique(np.c_[numbers[q], np.clip(steps, 0, MARGIN_STEPS).astype(int)], axis=0, return_counts=True)
+                for (number, step), k in zip(pairs.tolist(), n.tolist(), strict=True):
+                    counts[number, step] = counts.get((number, step), 0) + k
+            if counts:
+                yield [[c[0] for c in counts], [c[1] for c in counts], list(counts.values())]
+
+    links = np.zeros((len(sample), MARGIN_STEPS + 1))
+    found = map_batches(distinct.select("rep", "label", "vector"), work, {"query": "int", "step": "int", "n": "bigint"})
+    for row in found.groupBy("query", "step").agg(F.sum("n").alias("n")).collect():
+        links[row.query, row.step] = row.n
+    links = links[links.any(axis=1)].cumsum(axis=1)
+    if not len(links):
+        return farthest
+    # Both the mean over vectors and the share of all links count: dense groups have most links, but few vectors may.
+    recall = np.minimum((links / links[:, -1:]).mean(axis=0), links.sum(axis=0) / links[:, -1].sum())
+    return farthest * int((recall >= CELL_RECALL).argmax()) / MARGIN_STEPS
+
+
+def drawn(distinct: DataFrame, share: float, seed: int) -> list:
+    """About ``share`` of the vectors, chosen by hash, in the order of their ids."""
+    part = distinct.where(F.pmod(F.xxhash64("rep", F.lit(seed)), F.lit(1_000_000_000)) < int(min(share, 1.0) * 1_000_000_000))
+    return sorted(part.select("rep", "label", "vector").collect(), key=lambda r: (r.rep, r.label))
+
+
+def place_in_cells(distinct: DataFrame, cell_vectors: int, cosine: float) -> DataFrame:
+    """The cells of each vector, ``home`` marking the nearest.
 
     Pivots are drawn by hash, one for every ``cell_vectors`` vectors, up to a fixed number that bounds what
-    every task must hold; larger cells are searched block by block later.
+    every task must hold.  Two that could link with one vector are too close, and only one of them stays; larger
+    cells are searched block by block later.
     """
     total = max(1, distinct.count())
-    share = min(total / cell_vectors, MOST_PIVOTS) / total
-    drawn = distinct.where(F.pmod(F.xxhash64("rep"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)).select("rep", "label", "vector").collect()
     pivots: dict[tuple[int, int], list] = {}
-    for row in sorted(drawn, key=lambda r: r.rep):
+    for row in drawn(distinct, min(total / cell_vectors, MOST_PIVOTS) / total, 0):
         pivots.setdefault((row.label, len(row.vector)), []).append(row.vector)
-    centres = {key: unit(np.array(rows)) for key, rows in pivots.items()}
+    centres = {key: lying_apart(unit(np.array(rows)), 2 * cosine ** 2 - 1) for key, rows in pivots.items()}
+    centres = {key: own for key, own in centres.items() if len(own) > 1}
+    margin = covering_margin(distinct, total, centres, cosine) if centres else 0.0
 
     def work(batches: Iterator[list]) -> Iterator[list]:
         for reps, labels, copies, vectors in batches:
-            out = []
-            for rep, label, n, vector in zip(reps.to_pylist(), labels.to_pylist(), copies.to_pylist(), vectors.to_pylist(), strict=True):
-                own = centres.get((label, len(vector)))
-                order = np.argsort(-(own @ unit(np.array([vector]))[0]), kind="stable")[:2] if own is not None else [0]
-                out += [(rep, label, len(vector), int(c), i == 0, n, vector) for i, c in enumerate(order)]
-            yield list(zip(*out, strict=True))
+            reps, copies, vectors = reps.to_pylist(), copies.to_pylist(), vectors.to_pylist()
+            for (label, width), rows, units in alike(labels.to_pylist(), vectors):
+                home, at, cells = np.zeros(len(rows), int), np.arange(len(rows)), np.zeros(len(rows), int)
+                if (label, width) in centres:
+                    home, beyond = beyond_borders(units, centres[label, width])
+                    at, cells = np.nonzero(beyond <= margin + 1e-9)
+                yield list(zip(*[(reps[rows[i]], label, width, c, bool(c == home[i]), copies[rows[i]], vectors[rows[i]])
+                                 for i, c in zip(at.tolist(), cells.tolist(), strict=True)], strict=True))
 
     return map_batches(distinct.select("rep", "label", "copies", "vector"), work,
                        {"rep": "bigint", "label": "bigint", "width": "int", "cell": "int", "home": "boolean", "copies": "bigint",
@@ -184,7 +271,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     usable = F.coalesce(F.col("label").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
     distinct = (rows.where(usable).groupBy("label", "vector")
                 .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).where("rep is not null").checkpoint())
-    placed = place_in_cells(distinct, cell_vectors).checkpoint()
+    placed = place_in_cells(distinct, cell_vectors, cosine).checkpoint()
     cell = ["label", "width", "cell"]
     # Every pair of a cell's blocks meets once: row block i searches among row block j.
     blocks = placed.groupBy(cell).agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))

@@ -47,3 +47,17 @@ def test_equals_all_pairs(spark):
         if cell == 2000:
             assert got == want
     assert linked_vectors(df.limit(0)).collect() == []
+
+
+def test_links_across_many_cells(spark):
+    pick = np.random.default_rng(5)
+    single = pick.normal(size=(700, 64))
+    single /= np.linalg.norm(single, axis=1, keepdims=True)
+    near = lambda v, size: v + pick.normal(size=v.shape) * size / 8
+    # Isolated pairs at a cosine of about 0.985, and a dense group of different near copies.
+    vectors = np.concatenate([single, near(single, 0.174), near(np.repeat(single[:1], 700, axis=0), 0.12)])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    want = by_all_pairs(rows)
+    got = {r.vec_id: r.n_links for r in linked_vectors(spark.createDataFrame(rows, SCHEMA), cell_vectors=15).collect()}
+    for ids in (range(1, 700), range(1400, 2100)):
+        assert 0.98 * sum(want[i][0] for i in ids) <= sum(got[i] for i in ids) <= sum(want[i][0] for i in ids)
