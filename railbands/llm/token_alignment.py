@@ -11,10 +11,12 @@ which shows what a token of one vocabulary mostly becomes in the other.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark import TaskContext
@@ -64,14 +66,19 @@ def shared_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]
     return groups
 
 
-class Aligner(dict):
-    """Alignments of stretches of text that follow a space, worked out on first use.
+class Aligner:
+    """Alignments of texts, put together from those of the stretches between their single spaces.
 
-    An alignment is ``(tokens of A, tokens of B, groups, groups as text, linked pairs)``, or None where one of the
+    An alignment is ``(tokens of A << 32 | tokens of B, groups as text, linked pairs)``, or None where one of the
     vocabularies can't spell the text exactly."""
 
+    # The pattern that cuts words for the byte-level vocabulary, and the letters on which all versions of it agree.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    PLAIN = re.compile("[!-~À-ɏ]+")
+
     def __init__(self, byte_bpe: str, piece_bpe: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.a = Tokenizer.from_str(byte_bpe)
@@ -79,40 +86,49 @@ class Aligner(dict):
         self.b = SentencePieceProcessor(model_proto=piece_bpe)
         letters = sorted(pre_tokenizers.ByteLevel.alphabet())
         # Printable bytes stand for themselves; the others follow from code point 256 on, in order.
-        plain = [ord(c) for c in letters if ord(c) < 256]
-        value = {chr(c): c for c in plain} | dict(zip([c for c in letters if ord(c) >= 256],
-                                                      [c for c in range(256) if c not in set(plain)], strict=True))
+        plain = {c: ord(c) for c in letters if ord(c) < 256}
+        value = plain | dict(zip([c for c in letters if c not in plain], [c for c in range(256) if chr(c) not in plain], strict=True))
         added = {i: t.content.encode() for i, t in self.a.get_added_tokens_decoder().items()}
         self.bytes_a = {i: added[i] if i in added else bytes(value[c] for c in t) for t, i in self.a.get_vocab().items()}
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-
-    def align(self, text: str):
+        # Where merges are numbered in their order, a faster encoder gives the same ids for plain text.
+        ranks = {t: i for i, t in self.bytes_a.items() if i not in added}
+        merged = [len(ranks) - len(merges) + i == ranks[bytes(value[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))]
+                  for merges in [json.loads(byte_bpe)["model"]["merges"]] for i, m in enumerate(merges)]
+        self.fast = Encoding("plain", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary if all(merged) else None
+        self.known: dict[str, tuple | None] = {}
+
+    def encode_a(self, text: str) -> list[int]:
+        if self.fast and self.PLAIN.fullmatch(text):
+            return self.fast(" " + text)
+        return self.a.encode(" " + text, add_special_tokens=False).ids
+
+    def align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
         spelled = b" " + text.encode()
-        a = self.a.encode(" " + text, add_special_tokens=False).ids
-        b = self.b.encode(text)
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if b"".join(parts_a) != spelled or b"".join(parts_b) != spelled:
             return None
-        groups = shared_groups(np.cumsum([len(p) for p in parts_a]).tolist(), np.cumsum([len(p) for p in parts_b]).tolist()) \
-            if len(a) > 1 and len(b) > 1 else [(0, len(a), 0, len(b))]
-        return (len(a), len(b), len(groups),
-                ";".join(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups),
-                b"".join((a[j - 1] << 32 | b[m - 1]).to_bytes(8, "little") for _, j, _, m in groups))
-
-    def __missing__(self, text: str):
-        found = self.align(text)
-        if len(text) <= REMEMBERED_CHARS and len(self) < REMEMBERED:
-            self[text] = found
-        return found
-
-    def of(self, text: str | None):
-        """The alignment of a whole text; nothing if a part of it can't be spelled."""
-        parts = [self[p] for p in BETWEEN_WORDS.split(text)] if text else [None]
-        if None in parts:
-            return 0, 0, 0, "", b""
-        a, b, groups, spelled, pairs = zip(*parts, strict=True)
-        return sum(a), sum(b), sum(groups), ";".join(spelled), b"".join(pairs)
+        groups = shared_groups(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
+        return (len(a) << 32 | len(b),
+                ";".join([f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups]),
+                b"".join([(a[j - 1] << 32 | b[m - 1]).to_bytes(8, "little") for _, j, _, m in groups]))
+
+    def of(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
+        """Tokens of A and of B, groups and linked pairs of each text; none if a part of it can't be spelled."""
+        stretches = [BETWEEN_WORDS.split(t) if t else [] for t in texts]
+        new = list(set().union(*stretches) - self.known.keys())
+        found = dict(zip(new, map(self.align, new, map(self.encode_a, new), self.b.encode(new, num_threads=1)), strict=True))
+        kept = {t: found.pop(t) for t in new[:max(0, REMEMBERED - len(self.known))] if len(t) <= REMEMBERED_CHARS}
+        self.known |= kept
+        for words in stretches:
+            parts = [self.known[w] if w in self.known else found[w] for w in words]
+            if not parts or None in parts:
+                yield 0, 0, "", b""
+            else:
+                sizes, groups, pairs = zip(*parts, strict=True)
+                size = sum(sizes)
+                yield size >> 32, size & 0xFFFFFFFF, ";".join(groups), b"".join(pairs)
 
 
 def align_texts(docs: DataFrame, byte_bpe: str, piece_bpe: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,10 +144,10 @@ def align_texts(docs: DataFrame, byte_bpe: str, piece_bpe: bytes, id_col: str =
         for ids, texts in batches:
             for start in range(0, len(ids), 256):
                 found = []
-                for doc, text in zip(ids[start:start + 256].to_pylist(), texts[start:start + 256].to_pylist(), strict=True):
-                    a, b, n, groups, links = aligner.of(text)
+                some = aligner.of(texts[start:start + 256].to_pylist())
+                for doc, (a, b, groups, links) in zip(ids[start:start + 256].to_pylist(), some, strict=True):
                     pairs, times = np.unique(np.frombuffer(links, "<i8"), return_counts=True)
-                    found.append((row, doc, a, b, n, groups, pairs, times))
+                    found.append((row, doc, a, b, len(links) // 8, groups, pairs, times))
                     row += 1
                 yield list(zip(*found, strict=True))
 
