@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from railbands.llm.batches import map_batches
-from railbands.session import ensure_checkpoint_dir
+from railbands.session import ensure_checkpoint_dir, new_work_dir
 from railbands.sources.tables import read_table
 
 WINDOW = 35
@@ -77,6 +77,13 @@ def edge_runs(hashes: WordRanges, n_words: int, window: int = WINDOW, gram: int
     return np.stack([first, after - first, grams[place[first]].view(np.int64), hashes.of(first, after - 1 + window).view(np.int64)])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as compressed columns, which take much less room than a checkpoint."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def find_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The runs of edges of ``texts(text_key, data)``."""
     def work(batches: Iterator[list]) -> Iterator[list]:
@@ -113,17 +120,18 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, gram: int = GRAM)
     """``(text_key, begin, end)``: ranges of words of ``texts(text_key, data)`` that repeat; they may overlap.
 
     Rows with equal text keys are copies of one text, whose words then repeat all."""
-    runs = find_runs(texts, window, gram).checkpoint()
+    runs = stored(find_runs(texts, window, gram), "runs")
     # Counts are stored before they are joined: a join of stored tables can split a seed that very many runs share.
-    seeds = (runs.groupBy("seed").agg(F.count("*").alias("n_runs"), (F.min("whole") != F.max("whole")).alias("branches"))
-             .where("n_runs > 1").drop("n_runs").checkpoint())
-    live = (runs.join(seeds, "seed").groupBy("text_key", "begin", "n", "seed", "whole", "branches")
-            .agg((F.count("*") > 1).alias("copied")).checkpoint())
+    seeds = stored(runs.groupBy("seed").count().where("count > 1").select("seed"), "seeds")
+    live = stored(runs.join(seeds, "seed").groupBy(*RUNS).agg((F.count("*") > 1).alias("copied")), "live-runs")
     place = F.xxhash64("text_key", "begin")
     wholes = live.groupBy("seed", "whole").agg(((F.count("*") > 1) | F.max("copied")).alias("repeats"), F.min(place).alias("first")).checkpoint()
+    branches = wholes.groupBy("seed").agg((F.count("*") > 1).alias("branches"))
+    wholes = wholes.join(branches, "seed").checkpoint()
     # Of equal runs one comes apart, for runs that share a part of it.
     live = live.join(wholes, ["seed", "whole"]).select(
-        *RUNS, "repeats", (F.col("branches") & (~F.col("repeats") | (place == F.col("first")))).alias("apart")).where("repeats or apart").checkpoint()
+        *RUNS, "repeats", (F.col("branches") & (~F.col("repeats") | (place == F.col("first")))).alias("apart")).where("repeats or apart")
+    live = stored(live, "repeated-runs")
     inner = compact_paths(live.where("repeats")).withColumn("continues", F.lit(True)).checkpoint()
     parts = live.join(inner, "whole", "left").groupBy("text_key").agg(
         F.sort_array(F.collect_list(F.struct("begin", "n", "seed", "repeats", "apart", F.coalesce("continues", F.lit(False)).alias("continues")))).alias("runs"))
