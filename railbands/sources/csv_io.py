@@ -11,23 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from railbands.session import ensure_checkpoint_dir
+from railbands.sources.csv_records import examine_csv, parse_records
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
-    """Read a CSV file or a folder of part files with a header; types inferred unless ``schema`` is given.
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None, escape: str = "\\") -> DataFrame:
+    """Read a CSV file or a folder of CSV files; types are inferred unless ``schema`` is given.
 
-    The columns of ``schema`` are found by their names in the header, in whatever order the file has them;
-    a missing one is an error and others are left out.  Quoted text may hold line breaks.  A file is then
-    read by one task, so pass ``line_breaks=False`` for a large single file that has none.
-    """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", line_breaks)
+    Every file has a header, and its columns are found by their names there, in whatever order each file has them.  A
+    column of ``schema`` that a file lacks is an error; others are left out.  Quoted text may hold line breaks, and a
+    large file is read by many tasks all the same.  ``escape`` stands before a quote inside quoted text: a backslash, as
+    Spark writes it, or another quote."""
+    found = examine_csv(spark, path, escape)
+    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", escape)
+    plain = len(found.headers) < 2 and not found.broken  # then Spark's reader gives the same rows
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return reader.option("inferSchema", True).csv(path) if plain else parse_records(found, None)
     wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     header = reader.csv(path).columns
-    missing = [f.name for f in wanted.fields if header and f.name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks columns {missing}")
+    folders = set(header).difference(*found.headers)
+    for names in found.headers:
+        missing = [f.name for f in wanted.fields if f.name not in folders.union(names)]
+        if missing:
+            raise ValueError(f"{path} lacks columns {missing}")
+    if not plain:
+        return parse_records(found, wanted)
     types = {f.name: f.dataType for f in wanted.fields}
     in_file = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header]) if header else wanted
     return reader.schema(in_file).csv(path).select(*[f"`{f.name}`" for f in wanted.fields])
