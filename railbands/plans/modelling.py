@@ -72,10 +72,15 @@ def prepare_model_data(quotes: DataFrame, spec: TripSpec = TRIPS) -> ModelData:
     trips = spread(valid_trips(quotes, spec)).persist()
     try:
         encoder = fit_trip_encoder(trips, spec)
-        rows = model_rows(encoder.transform(trips), spec).select(
-            spec.key, spec.label, *spec.feature_columns, keyed_uniform(F.col(spec.key), spec.split_seed).alias("u")).checkpoint()
+        return encoded_model_data(encoder, encoder.transform(trips), spec)
     finally:
         trips.unpersist()
+
+
+def encoded_model_data(encoder: TripEncoder, encoded: DataFrame, spec: TripSpec = TRIPS) -> ModelData:
+    """Model data from encoded trips; one-hot widths are fitted on all of them."""
+    rows = model_rows(encoded, spec).select(
+        spec.key, spec.label, *spec.feature_columns, keyed_uniform(F.col(spec.key), spec.split_seed).alias("u")).checkpoint()
     vectors = fit_feature_vectors(rows, spec.feature_columns)
     data = vectors.transform(rows).select(spec.key, spec.label, *spec.feature_columns, "features", "u")
     return ModelData(encoder, vectors, data, spec)

@@ -14,12 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from railbands.models.encoding import fit_trip_encoder
+from railbands.models.encoding import TripEncoder
 from railbands.operators.correlation import correlation_matrix
 from railbands.operators.histogram import histogram
 from railbands.operators.profiling import value_counts
+from railbands.operators.relational import spread
 from railbands.plans.cleaning import TRIP_CSV_SCHEMA, VALID_TRIPS_CTE, clean_trips, keyed_uniform_sql, sample_trips_of
-from railbands.plans.encoding import save_encoder
+from railbands.plans.encoding import encode_rows, load_encoder, save_encoder
 from railbands.session import new_work_dir
 from railbands.sources.csv_io import csv_scan, csv_sink, path_exists, value_counts_sink
 from railbands.sources.tables import read_quotes
@@ -58,9 +59,9 @@ class PreparationRun:
         if path is None:
             raise FileNotFoundError(f"{output} of {self.run_dir} is not finished")
         reader = {
-            "sample": lambda p: csv_scan(self.spark, p, TRIP_CSV_SCHEMA),
+            "sample": lambda p: spread(csv_scan(self.spark, p, TRIP_CSV_SCHEMA)),
             "column_counts": lambda p: csv_scan(self.spark, p, COUNTS_SCHEMA),
-            "encoded_sample": lambda p: csv_scan(self.spark, p, ENCODED_SCHEMA),
+            "encoded_sample": lambda p: spread(csv_scan(self.spark, p, ENCODED_SCHEMA)),
             "price_histogram": lambda p: self.spark.read.schema(HISTOGRAM_SCHEMA).parquet(p),
             "correlation": lambda p: self.spark.read.schema(CORRELATION_SCHEMA).parquet(p),
         }[output]
@@ -76,16 +77,13 @@ class PreparationRun:
         value_counts_sink(value_counts(sample, list(self.spec.trip_columns)), target)
 
     def _encoded_sample(self, target: str) -> None:
-        sample = self.read("sample")
-        cached = sample.persist()
-        try:
-            encoder = fit_trip_encoder(cached, self.spec)
-            save_encoder(self.spark, encoder, f"{target}-encoder")
-            encoded = encoder.transform(sample)
-            csv_sink(encoded.select(*[f.name for f in ENCODED_SCHEMA.fields]), target, single_file=True,
-                     keep_spaces=True)
-        finally:
-            cached.unpersist()
+        encoder, encoded = encode_rows(self.read("sample"), self.spec)
+        save_encoder(self.spark, encoder, f"{target}-encoder")
+        csv_sink(encoded.select(*[f.name for f in ENCODED_SCHEMA.fields]), target, single_file=True, keep_spaces=True, stored=True)
+
+    def encoder(self) -> TripEncoder:
+        """The encoder that the encoded sample was made with."""
+        return load_encoder(self.spark, f"{self.current('encoded_sample')}-encoder", self.spec)
 
     def _price_histogram(self, target: str) -> None:
         histogram(self.read("encoded_sample"), self.spec.price, 50).write.parquet(target)

@@ -41,17 +41,18 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
-             partition_by: list[str] | None = None, keep_spaces: bool = False) -> None:
+             partition_by: list[str] | None = None, keep_spaces: bool = False, stored: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header.
 
     ``single_file`` funnels the rows through one writer task and should only be asked for small outputs.
-    The rows are checkpointed first, so everything before the write runs in parallel; a sorted ``df`` keeps
-    its order because ``coalesce(1)`` does not shuffle.  ``keep_spaces``
+    The rows are checkpointed first, so everything before the write runs in parallel, unless ``stored`` says that they
+    are already; a sorted ``df`` keeps its order because ``coalesce(1)`` does not shuffle.  ``keep_spaces``
     writes text values without trimming their surrounding spaces.
     """
-    if single_file:
+    if single_file and not stored:
         ensure_checkpoint_dir(df.sparkSession)
-    out = df.checkpoint().coalesce(1) if single_file else df
+        df = df.checkpoint()
+    out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode).option("header", True).option("encoding", "UTF-8")
     if keep_spaces:
         writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
