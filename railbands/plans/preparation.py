@@ -47,6 +47,7 @@ class PreparationRun:
 
     def __init__(self, spark: SparkSession, quotes: DataFrame, run_dir: str, spec: TripSpec = TRIPS):
         self.spark, self.quotes, self.run_dir, self.spec = spark, quotes, run_dir.rstrip("/"), spec
+        self._opened: dict[str, DataFrame] = {}  # a committed attempt never changes
 
     def path(self, output: str) -> str:
         return f"{self.run_dir}/{output}"
@@ -65,7 +66,9 @@ class PreparationRun:
             "price_histogram": lambda p: self.spark.read.schema(HISTOGRAM_SCHEMA).parquet(p),
             "correlation": lambda p: self.spark.read.schema(CORRELATION_SCHEMA).parquet(p),
         }[output]
-        return reader(path)
+        if path not in self._opened:
+            self._opened[path] = reader(path)
+        return self._opened[path]
 
     # ---- producers, each reading the written output of the stage before ----
 

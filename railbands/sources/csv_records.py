@@ -72,10 +72,12 @@ def examine_csv(spark: SparkSession, path: str, escape: str) -> CsvFolder:
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     blocks = lines.mapInArrow(facts, "file string, block bigint, odd boolean, broken boolean, header string")
     blocks = blocks.withColumn("header", header_names(F.col("header"))).checkpoint()
-    headers = [r["header"] for r in blocks.where("header is not null").select("header").distinct().orderBy("header").collect()]
-    before = F.sum(F.col("odd").cast("int")).over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    inside = {(r["file"], r["block"]) for r in blocks.withColumn("before", before).where("before % 2 = 1").select("file", "block").collect()}
-    return CsvFolder(lines, blocks, headers, inside, blocks.where("broken").limit(1).count() > 0, escape)
+    summary = blocks.agg(F.sort_array(F.collect_set("header")).alias("headers"), F.coalesce(F.max("broken"), F.lit(False)).alias("broken")).first()
+    inside = set()
+    if summary["broken"]:
+        before = F.sum(F.col("odd").cast("int")).over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+        inside = {(r["file"], r["block"]) for r in blocks.withColumn("before", before).where("before % 2 = 1").select("file", "block").collect()}
+    return CsvFolder(lines, blocks, summary["headers"], inside, summary["broken"], escape)
 
 
 def csv_records(found: CsvFolder) -> DataFrame:
