@@ -16,15 +16,16 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
-def map_batches(df: DataFrame, work: Callable[[Iterator[list]], Iterator[Sequence]], columns: dict[str, str]) -> DataFrame:
+def map_batches(df: DataFrame, work: Callable[[Iterator[list]], Iterator[Sequence]],
+                columns: dict[str, str] | T.StructType) -> DataFrame:
     """Run ``work`` once per partition.
 
     ``work`` gets an iterator of batches, each a list with one Arrow array per input column, and yields
     batches, each a sequence with one list or array per output column.  ``columns`` maps output names to
-    Spark types.  Rows stream through, so a task holds one batch at a time.
+    Spark types, or is the schema of the output.  Rows stream through, so a task holds one batch at a time.
     """
-    ddl = ", ".join(f"`{n}` {t}" for n, t in columns.items())
-    names, types = list(columns), to_arrow_schema(T.StructType.fromDDL(ddl)).types
+    schema = columns if isinstance(columns, T.StructType) else T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns.items()))
+    names, types = schema.names, to_arrow_schema(schema).types
 
     def run(batches):
         for out in work(b.columns for b in batches if b.num_rows):
@@ -32,7 +33,8 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[list]], Iterator[Sequenc
             if len(arrays[0]):
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return df.mapInArrow(run, ddl)
+    # Columns are known by their place, since some names can't be looked up.
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))]).mapInArrow(run, schema)
 
 
 def keep_rows(df: DataFrame, text_col: str, judge: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
@@ -48,7 +50,7 @@ def keep_rows(df: DataFrame, text_col: str, judge: Callable[[], Callable[[list],
             keep = pa.array(verdicts(arrays[at].to_pylist()), pa.bool_())
             yield [a.filter(keep) for a in arrays]
 
-    return map_batches(df, work, {f.name: f.dataType.simpleString() for f in df.schema.fields})
+    return map_batches(df, work, df.schema)
 
 
 def whole_runs(batches: Iterator[list]) -> Iterator[list[np.ndarray]]:
