@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -27,7 +28,7 @@ from railbands.llm.batches import keyed_texts, map_batches
 from railbands.session import ensure_checkpoint_dir
 from railbands.sources.tables import read_table
 
-REMEMBERED = 300_000  # stretches of text whose alignment a task remembers
+REMEMBERED = 500_000  # stretches of text whose alignment a task remembers
 REMEMBERED_CHARS = 48
 BROADCAST_PAIRS = 1_000_000  # counted pairs of ids that are sent to every task; more are joined by shuffling
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -97,6 +98,8 @@ class Aligner:
         merged = [len(ranks) - len(merges) + i == ranks[bytes(value[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))]
                   for merges in [json.loads(byte_bpe)["model"]["merges"]] for i, m in enumerate(merges)]
         self.fast = Encoding("plain", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary if all(merged) else None
+        self.sizes_a = {i: len(t) for i, t in self.bytes_a.items()}
+        self.names = [str(i) for i in range(max(*self.bytes_a, len(self.bytes_b)) + 1)]
         self.known: dict[str, tuple | None] = {}
 
     def encode_a(self, text: str) -> list[int]:
@@ -106,13 +109,19 @@ class Aligner:
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
         spelled = b" " + text.encode()
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != spelled or b"".join(parts_b) != spelled:
+        ends_a = list(accumulate([self.sizes_a[i] for i in a]))
+        parts_b = [self.bytes_b[i] for i in b]
+        # A's tokens spell any bytes, so their length tells whether all are there.
+        if ends_a[-1] != len(spelled) or b"".join(parts_b) != spelled:
             return None
-        groups = shared_groups(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
+        if len(a) == 1 or len(b) == 1:
+            groups = [(0, len(a), 0, len(b))]
+        else:
+            groups = shared_groups(ends_a, list(accumulate(map(len, parts_b))))
+        names_a, names_b = [self.names[i] for i in a], [self.names[i] for i in b]
         return (len(a) << 32 | len(b),
-                ";".join([f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups]),
-                b"".join([(a[j - 1] << 32 | b[m - 1]).to_bytes(8, "little") for _, j, _, m in groups]))
+                ";".join([f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in groups]),
+                array("q", [a[j - 1] << 32 | b[m - 1] for _, j, _, m in groups]).tobytes())
 
     def of(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
         """Tokens of A and of B, groups and linked pairs of each text; none if a part of it can't be spelled."""
