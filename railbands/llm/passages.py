@@ -136,32 +136,38 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, gram: int = GRAM)
     parts = live.join(inner, "whole", "left").groupBy("text_key").agg(
         F.sort_array(F.collect_list(F.struct("begin", "n", "seed", "repeats", "apart", F.coalesce("continues", F.lit(False)).alias("continues")))).alias("runs"))
 
+    def places_of(text: bytes, runs: list[dict], hashes: WordRanges) -> np.ndarray:
+        """Columns ``(begin, end, seed, hash of the words)`` for the paths and single edges of a text."""
+        words = text.split()
+        paths: list[list] = []
+        for run in runs:
+            begin, end = run["begin"], run["begin"] + run["n"]
+            if run["repeats"] and run["continues"] and paths and paths[-1][1] == begin:
+                paths[-1][1] = end
+            elif run["repeats"]:
+                paths.append([begin, end, run["seed"]])
+        whole = [(begin, end - 1 + window, seed, int.from_bytes(
+            hashlib.blake2b(b" ".join(words[begin:end - 1 + window]), digest_size=8).digest(), "little", signed=True))
+            for begin, end, seed in paths]
+        apart = [r for r in runs if r["apart"]]
+        found = np.array(whole, np.int64).reshape(-1, 4).T
+        if not apart:
+            return found
+        begin = np.concatenate([np.arange(r["begin"], r["begin"] + r["n"]) for r in apart])
+        seed = np.repeat([r["seed"] for r in apart], [r["n"] for r in apart])
+        edges = hashes.read(words).of(begin, begin + window).view(np.int64)
+        return np.concatenate([found, np.stack([begin, begin + window, seed, edges])], axis=1)
+
     def work(batches: Iterator[list]) -> Iterator[list]:
         hashes = WordRanges()
-        for keys, data, copies, found in batches:
-            rows = []
-            for key, text, n_copies, places in zip(keys.to_pylist(), data.to_pylist(), copies.to_pylist(), found.to_pylist(), strict=True):
-                words = text.split()
-                paths: list[list] = []
-                single: list[np.ndarray] = []
-                for run in places:
-                    begin, end = run["begin"], run["begin"] + run["n"]
-                    if run["repeats"]:
-                        if run["continues"] and paths and paths[-1][1] == begin:
-                            paths[-1][1] = end
-                        else:
-                            paths.append([begin, end, run["seed"]])
-                    if run["apart"]:
-                        single.append(np.stack([np.arange(begin, end), np.full(run["n"], run["seed"])]))
-                for begin, end, seed in paths:
-                    passage = hashlib.blake2b(b" ".join(words[begin:end - 1 + window]), digest_size=8).digest()
-                    rows.append((key, begin, end - 1 + window, seed, int.from_bytes(passage, "little", signed=True), n_copies))
-                if single:
-                    begin, seed = np.concatenate(single, axis=1)
-                    edge = hashes.read(words).of(begin, begin + window).view(np.int64)
-                    rows += zip([key] * len(begin), begin.tolist(), (begin + window).tolist(), seed.tolist(), edge.tolist(),
-                                [n_copies] * len(begin), strict=True)
-            yield list(zip(*rows, strict=True))
+        for keys, data, copies, runs in batches:
+            for start in range(0, len(keys), 100):
+                some = slice(start, start + 100)
+                parts = [places_of(t.as_py(), r.as_py(), hashes) for t, r in zip(data[some], runs[some], strict=True)]
+                sizes = [p.shape[1] for p in parts]
+                begin, end, seed, edges = np.concatenate(parts, axis=1)
+                yield [np.repeat(keys[some].to_numpy(), sizes), begin.astype(np.int32), end.astype(np.int32), seed, edges,
+                       np.repeat(copies[some].to_numpy(), sizes)]
 
     held = texts.groupBy("text_key").agg(F.any_value("data").alias("data"), F.count("*").alias("copies")).join(parts, "text_key")
     sources = map_batches(held, work, {"text_key": "bigint", "begin": "int", "end": "int", "seed": "bigint", "words": "bigint",
