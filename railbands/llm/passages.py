@@ -19,6 +19,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -84,6 +85,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` with the texts of its last column compressed one by one, since shuffles carry whole texts."""
+    def work(batches: Iterator[list]) -> Iterator[list]:
+        pack = zstandard.ZstdCompressor().compress
+        for *others, data in batches:
+            yield [*others, [pack(t) for t in data.to_pylist()]]
+
+    return map_batches(df, work, df.schema)
+
+
 def find_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The runs of edges of ``texts(text_key, data)``."""
     def work(batches: Iterator[list]) -> Iterator[list]:
@@ -159,17 +170,17 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, gram: int = GRAM)
         return np.concatenate([found, np.stack([begin, begin + window, seed, edges])], axis=1)
 
     def work(batches: Iterator[list]) -> Iterator[list]:
-        hashes = WordRanges()
+        hashes, unpack = WordRanges(), zstandard.ZstdDecompressor().decompress
         for keys, data, copies, runs in batches:
             for start in range(0, len(keys), 100):
                 some = slice(start, start + 100)
-                parts = [places_of(t.as_py(), r.as_py(), hashes) for t, r in zip(data[some], runs[some], strict=True)]
+                parts = [places_of(unpack(t.as_py()), r.as_py(), hashes) for t, r in zip(data[some], runs[some], strict=True)]
                 sizes = [p.shape[1] for p in parts]
                 begin, end, seed, edges = np.concatenate(parts, axis=1)
                 yield [np.repeat(keys[some].to_numpy(), sizes), begin.astype(np.int32), end.astype(np.int32), seed, edges,
                        np.repeat(copies[some].to_numpy(), sizes)]
 
-    held = texts.groupBy("text_key").agg(F.any_value("data").alias("data"), F.count("*").alias("copies")).join(parts, "text_key")
+    held = packed(texts).groupBy("text_key").agg(F.any_value("data").alias("data"), F.count("*").alias("copies")).join(parts, "text_key")
     sources = map_batches(held, work, {"text_key": "bigint", "begin": "int", "end": "int", "seed": "bigint", "words": "bigint",
                                        "copies": "bigint"}).checkpoint()
     again = sources.groupBy("seed", "words").agg(F.sum("copies").alias("places")).where("places > 1").drop("places").checkpoint()
@@ -192,10 +203,11 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges")).checkpoint())
 
     def work(batches: Iterator[list]) -> Iterator[list]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for ids, data, found in batches:
             counts, removed, kept = [], [], []
             for text, ranges in zip(data.to_pylist(), found.to_pylist(), strict=True):
-                words, left, at = text.split(), [], 0
+                words, left, at = unpack(text).split(), [], 0
                 for r in ranges or []:
                     left += words[at:r["begin"]]
                     at = max(at, r["end"])
@@ -205,7 +217,7 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 kept.append(b" ".join(left).decode())
             yield [ids, counts, removed, kept]
 
-    return map_batches(rows.join(lists, "text_key", "left").select("doc_id", "data", "ranges"), work,
+    return map_batches(packed(rows).join(lists, "text_key", "left").select("doc_id", "data", "ranges"), work,
                        {"doc_id": "bigint", "n_words": "bigint", "n_removed": "bigint", "kept": "string"})
 
 
