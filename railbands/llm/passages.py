@@ -136,9 +136,9 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, gram: int = GRAM)
     seeds = stored(runs.groupBy("seed").count().where("count > 1").select("seed"), "seeds")
     live = stored(runs.join(seeds, "seed").groupBy(*RUNS).agg((F.count("*") > 1).alias("copied")), "live-runs")
     place = F.xxhash64("text_key", "begin")
-    wholes = live.groupBy("seed", "whole").agg(((F.count("*") > 1) | F.max("copied")).alias("repeats"), F.min(place).alias("first")).checkpoint()
+    wholes = stored(live.groupBy("seed", "whole").agg(((F.count("*") > 1) | F.max("copied")).alias("repeats"), F.min(place).alias("first")), "wholes")
     branches = wholes.groupBy("seed").agg((F.count("*") > 1).alias("branches"))
-    wholes = wholes.join(branches, "seed").checkpoint()
+    wholes = stored(wholes.join(branches, "seed"), "branches")
     # Of equal runs one comes apart, for runs that share a part of it.
     live = live.join(wholes, ["seed", "whole"]).select(
         *RUNS, "repeats", (F.col("branches") & (~F.col("repeats") | (place == F.col("first")))).alias("apart")).where("repeats or apart")
@@ -181,9 +181,9 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, gram: int = GRAM)
                        np.repeat(copies[some].to_numpy(), sizes)]
 
     held = packed(texts).groupBy("text_key").agg(F.any_value("data").alias("data"), F.count("*").alias("copies")).join(parts, "text_key")
-    sources = map_batches(held, work, {"text_key": "bigint", "begin": "int", "end": "int", "seed": "bigint", "words": "bigint",
-                                       "copies": "bigint"}).checkpoint()
-    again = sources.groupBy("seed", "words").agg(F.sum("copies").alias("places")).where("places > 1").drop("places").checkpoint()
+    sources = stored(map_batches(held, work, {"text_key": "bigint", "begin": "int", "end": "int", "seed": "bigint", "words": "bigint",
+                                              "copies": "bigint"}), "sources")
+    again = stored(sources.groupBy("seed", "words").agg(F.sum("copies").alias("places")).where("places > 1").drop("places"), "places")
     return sources.join(again, ["seed", "words"]).select("text_key", "begin", "end")
 
 
@@ -199,8 +199,8 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     data = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(data).alias("text_key"), data.alias("data"))
     texts = rows.select("text_key", "data").where(F.octet_length("data") >= 2 * window - 1)
-    lists = (repeated_passages(texts, window, gram).distinct().groupBy("text_key")
-             .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges")).checkpoint())
+    lists = (repeated_passages(texts, window, gram).groupBy("text_key")
+             .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")).checkpoint())
 
     def work(batches: Iterator[list]) -> Iterator[list]:
         unpack = zstandard.ZstdDecompressor().decompress
