@@ -25,6 +25,9 @@ MASKS = ((0, 1, 3, 7, 8, 9), (0, 1, 2, 3, 5, 6))
 BLOCK_CHARS = 20_000_000  # benchmark text compared in one pass over the documents
 WORDS_AT_ONCE = 500_000
 WORD_CACHE = 500_000
+HITS_AT_ONCE = 1_000_000
+CELLS_AT_ONCE = 2_000_000  # word pairs compared at once
+ITEM_STEP = 1 << 36  # more than any number of words held, so that an item and a place fit in one number
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +70,7 @@ class SeedIndex:
         known = WordHashes()
         self.ids = [i for i, _ in items]
         self.words = [hash_words(text, known) for _, text in items]
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.tables = []
         for mask in MASKS:
             own = [seeds(w, mask) for w in self.words]
@@ -74,37 +78,67 @@ class SeedIndex:
             item = np.repeat(np.arange(len(own)), [len(s) for s in own])
             place = np.concatenate([np.arange(len(s)) for s in own] + [np.empty(0, np.int64)])
             order = np.argsort(hashes, kind="stable")
+            hashes, item, place = hashes[order], item[order], place[order].astype(np.int64)
+            # A seed at neighbouring places of an item, as in repeated words, is one entry.
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1]) | (place[1:] != place[:-1] + 1)
+            last = np.roll(new, -1)
             bits = np.zeros(1 << 22, bool)
             bits[(hashes >> np.uint64(42)).astype(np.int64)] = True
-            self.tables.append((hashes[order], item[order], place[order].astype(np.int64), bits))
+            self.tables.append((hashes[new], item[new], place[new], place[last], bits))
 
-    def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct rows ``(item number, where the item would begin in words)`` of all hits."""
-        found = [np.empty((0, 2), np.int64)]
-        for mask, (hashes, item, place, bits) in zip(MASKS, self.tables, strict=True):
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs ``(item number, where the item would begin in words)`` of all hits, in order."""
+        lows, highs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for mask, (hashes, item, first, last, bits) in zip(MASKS, self.tables, strict=True):
             own = seeds(words, mask)
             at = np.flatnonzero(bits[(own >> np.uint64(42)).astype(np.int64)])
-            low, high = np.searchsorted(hashes, own[at], "left"), np.searchsorted(hashes, own[at], "right")
-            count = high - low
-            entry = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            found.append(np.c_[item[entry], np.repeat(at, count) - place[entry]])
-        return np.unique(np.concatenate(found), axis=0)
-
-
-def agreeing_words(document: np.ndarray, item: np.ndarray, begin: int, stretch: int, agreeing: float) -> int:
-    """How many words agree in the stretches that pass, with ``item`` laid on ``document`` from ``begin`` on."""
-    first, last = max(0, -begin), min(len(item), len(document) - begin)
-    if last - first < stretch:
-        return 0
-    equal = document[begin + first:begin + last] == item[first:last]
-    total = np.r_[0, np.cumsum(equal)]
-    good = np.flatnonzero(total[stretch:] - total[:-stretch] >= agreeing * stretch)
-    if not len(good):
-        return 0
-    covered = np.zeros(len(equal) + 1, np.int64)
-    np.add.at(covered, good, 1)
-    np.add.at(covered, good + stretch, -1)
-    return int((equal & (np.cumsum(covered)[:-1] > 0)).sum())
+            low = np.searchsorted(hashes, own[at], "left")
+            count = np.searchsorted(hashes, own[at], "right") - low
+            # Repeated words give many hits for few places, so hits are merged in parts of bounded size.
+            total = np.cumsum(count)
+            cuts = np.searchsorted(total, np.arange(HITS_AT_ONCE, total[-1] if len(total) else 0, HITS_AT_ONCE))
+            for part in np.split(np.arange(len(at)), np.unique(cuts)):
+                n = count[part]
+                entry = np.repeat(low[part], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                base = item[entry] * ITEM_STEP + ITEM_STEP // 2 + np.repeat(at[part], n)
+                begin, end = merge_ranges(base - last[entry], base - first[entry])
+                lows.append(begin)
+                highs.append(end)
+        low, high = merge_ranges(np.concatenate(lows), np.concatenate(highs))
+        n = high - low + 1
+        places = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return places // ITEM_STEP, places % ITEM_STEP - ITEM_STEP // 2
+
+
+def merge_ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ranges without overlap that hold the same numbers as the ranges from ``low`` to ``high``."""
+    order = np.argsort(low)
+    low, high = low[order], np.maximum.accumulate(high[order])
+    new = np.ones(len(low), bool)
+    new[1:] = low[1:] > high[:-1]
+    return low[new], high[np.roll(new, -1)]
+
+
+def agreeing_words(document: np.ndarray, item: np.ndarray, begins: np.ndarray, stretch: int, agreeing: float) -> int:
+    """The most words that agree in the stretches that pass, with ``item`` laid on ``document`` from one of ``begins`` on."""
+    best, size = 0, len(item)
+    if size < stretch:
+        return best
+    rows = max(1, CELLS_AT_ONCE // size)
+    for start in range(0, len(begins), rows):
+        place = begins[start:start + rows, None] + np.arange(size)
+        inside = (place >= 0) & (place < len(document))
+        equal = inside & (document[np.clip(place, 0, len(document) - 1)] == item)
+        total = np.zeros((len(place), size + 1), np.int32)
+        np.cumsum(equal, axis=1, out=total[:, 1:])
+        good = (total[:, stretch:] - total[:, :-stretch] >= agreeing * stretch) & inside[:, :size - stretch + 1] & inside[:, stretch - 1:]
+        if good.any():
+            covered = np.zeros((len(place), size + 1), np.int32)
+            covered[:, :good.shape[1]] += good
+            covered[:, stretch:] -= good
+            best = max(best, int((equal & (np.cumsum(covered, axis=1)[:, :-1] > 0)).sum(axis=1).max()))
+    return best
 
 
 def find_passages(texts: list[str | None], index: SeedIndex, known: WordHashes, stretch: int = STRETCH,
@@ -118,15 +152,21 @@ def find_passages(texts: list[str | None], index: SeedIndex, known: WordHashes,
             continue
         # The texts held are searched as one; a hit belongs to those that the item would touch.
         ends = np.cumsum([len(h) for h in held])
-        best: dict[tuple[int, int], int] = {}
-        for item, begin in index.hits(np.concatenate(held)).tolist():
-            words = index.words[item]
-            at = int(np.searchsorted(ends, max(begin, 0), "right"))
-            while at < len(held) and (start := int(ends[at]) - len(held[at])) < begin + len(words):
-                if n := agreeing_words(held[at], words, begin - start, stretch, agreeing):
-                    best[at, item] = max(n, best.get((at, item), 0))
-                at += 1
-        found += [(first + at, item, n) for (at, item), n in best.items()]
+        item, begin = index.hits(np.concatenate(held))
+        from_text = np.searchsorted(ends, np.maximum(begin, 0), "right")
+        to_text = np.searchsorted(ends, np.minimum(begin + index.sizes[item], ends[-1]) - 1, "right")
+        n = to_text - from_text + 1
+        at = np.repeat(from_text, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        item, begin = np.repeat(item, n), np.repeat(begin, n)
+        order = np.lexsort((at, item))
+        item, begin, at = item[order], begin[order], at[order]
+        groups = np.flatnonzero((np.diff(item) != 0) | (np.diff(at) != 0)) + 1
+        for group in np.split(np.arange(len(item)), groups) if len(item) else []:
+            i, t = int(item[group[0]]), int(at[group[0]])
+            document = held[t]
+            if len(document) >= stretch and (words := agreeing_words(
+                    document, index.words[i], begin[group] - (ends[t] - len(document)), stretch, agreeing)):
+                found.append((first + t, i, words))
         held, size, first = [], 0, row + 1
     return found
 
