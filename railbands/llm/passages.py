@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from railbands.llm.batches import map_batches
-from railbands.session import ensure_checkpoint_dir, new_work_dir
+from railbands.llm.batches import map_batches, stored
+from railbands.session import ensure_checkpoint_dir
 from railbands.sources.tables import read_table
 
 WINDOW = 35
@@ -78,13 +78,6 @@ def edge_runs(hashes: WordRanges, n_words: int, window: int = WINDOW, gram: int
     return np.stack([first, after - first, grams[place[first]].view(np.int64), hashes.of(first, after - 1 + window).view(np.int64)])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as compressed columns, which take much less room than a checkpoint."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def packed(df: DataFrame) -> DataFrame:
     """``df`` with the texts of its last column compressed one by one, since shuffles carry whole texts."""
     def work(batches: Iterator[list]) -> Iterator[list]:

@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railbands.llm.batches import stored
 from railbands.session import ensure_checkpoint_dir
 from railbands.sources.tables import read_table
 
@@ -112,6 +113,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     seeds = judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = spread_scores(seeds, host_links(placed.select("host", "html").where("host <> ''")))
     bad = scores.where((F.col("distrust") >= distrust) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("by_links"))
+    # Stored, so that Spark can split a host that very many pages share.
+    bad = stored(bad, "blocked-hosts")
     return judged.join(bad, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "by_links", F.lit("allow")).alias("verdict"))
 
