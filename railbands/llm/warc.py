@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railbands.llm.batches import stored
 from railbands.session import new_work_dir
 from railbands.sources.tables import read_table
 
@@ -52,9 +53,11 @@ def write_archive(records: DataFrame, path: str, written: str, id_col: str = "pa
                           body.alias("payload")).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     # Equal payloads are reduced inside each task before they are shuffled.
     rows.groupBy("digest").agg(F.any_value("payload").alias("payload")).write.parquet(f"{path}/payloads")
-    slim = rows.select("record_id", "uri", "digest", F.octet_length("payload").cast("bigint").alias("size"))
-    last = slim.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.max("record_id").alias("original"))
-    known = slim.join(last, "digest", "left")
+    slim = stored(rows.select("record_id", "uri", "digest", F.octet_length("payload").cast("bigint").alias("size")), "records")
+    large = F.col("size") >= revisit_bytes
+    # Both sides of the join are stored, so Spark can split a digest that very many records share.
+    last = stored(slim.where(large).groupBy("digest").agg(F.max("record_id").alias("original")), "responses")
+    known = slim.where(large).join(last, "digest", "left").unionByName(slim.where(~large).withColumn("original", F.lit(None).cast("bigint")))
     revisit = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
     header = header_block({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),

@@ -1,12 +1,13 @@
 """URL verdicts and the web archive on made-up pages."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
-from railbands.llm.url_filters import judge_urls
-from railbands.llm.warc import read_archive, write_archive
+from railbands.llm.url_filters import judge_urls, page_verdicts
+from railbands.llm.warc import archived_pages, read_archive, write_archive
 from tests.llm.helpers import clashing
 
 PAGES = "page_id long, url string, html string"
@@ -70,3 +71,37 @@ def test_damaged_payload_is_noticed(spark, tmp_path):
 def test_empty_archive(spark, tmp_path):
     write_archive(spark.createDataFrame([], PAGES), f"{tmp_path}/empty", "2026-01-01T00:00:00Z")
     assert read_archive(spark, f"{tmp_path}/empty").collect() == []
+
+
+def test_archived_pages_equal_a_plain_loop(spark, tmp_path):
+    bodies = [None, "", "é" * 499 + "ab", "é" * 499 + "a", "long " * 300, "x" * 999, "other " * 400]
+    rows = [(i, None if i % 5 == 0 else f"http://h{i % 3}.example/{i}", bodies[0 if i % 3 == 0 else i % 7]) for i in range(120)]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    want = set()
+    for page, _, html in rows:
+        data = (html or "").encode()
+        first = max(i for i, _, h in rows if (h or "").encode() == data)
+        again = len(data) >= 1000 and first != page
+        want.add((page, len(data), hashlib.sha1(data).hexdigest(), "revisit" if again else "response", first if again else None))
+    found = archived_pages(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(rows)
+
+
+def test_page_verdicts_equal_a_plain_loop(spark, tmp_path):
+    urls = [None, "", "no address", "http://WWW.Example.com/en/a?b", "http://example.com/en/", "http://example.com/fr/x", "https://a.net/es/1",
+            "https://a.net/ES/1", "https://net/fr/", "ftp://notexample.com#x", "x://y.org?://example.com/en/", "http://badexample.com/en/"]
+    spark.createDataFrame([(i, u, None) for i, u in enumerate(urls * 2)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    found = page_verdicts(spark, str(tmp_path)).collect()
+    assert len(found) == 2 * len(urls)
+    for row in found:
+        url = urls[row.page_id % len(urls)] or ""
+        rest = url.split("://", 1)[1] if "://" in url else ""
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        host = host.lower()
+        fitting = [r for r in rules if (host == r.split("/")[0] or host.endswith("." + r.split("/")[0])) and path.startswith(r[r.index("/"):])]
+        rule = max(fitting, key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host, path, rule)
+        if rule:
+            assert row.verdict == rules[rule]
