@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from railbands.session import new_work_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator reads, so clashing or extra columns of the input never matter."""
@@ -20,9 +22,16 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as compressed columns, which take much less room than a checkpoint."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    """``df`` written once as compressed columns, which take much less room than a checkpoint.
+
+    Nothing reads the shuffle files behind the table again, so Spark removes them once it is written."""
+    path, conf = new_work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, "false")
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

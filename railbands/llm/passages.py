@@ -192,8 +192,8 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     data = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(data).alias("text_key"), data.alias("data"))
     texts = rows.select("text_key", "data").where(F.octet_length("data") >= 2 * window - 1)
-    lists = (repeated_passages(texts, window, gram).groupBy("text_key")
-             .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")).checkpoint())
+    lists = stored(repeated_passages(texts, window, gram).groupBy("text_key")
+                   .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")), "ranges")
 
     def work(batches: Iterator[list]) -> Iterator[list]:
         unpack = zstandard.ZstdDecompressor().decompress
