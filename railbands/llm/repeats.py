@@ -13,14 +13,13 @@ sort together; one of them stays as a witness for others that may equal a part o
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbands.llm.batches import map_batches
+from railbands.llm.batches import map_batches, stored
 from railbands.session import ensure_checkpoint_dir
 from railbands.sources.tables import read_table
 
@@ -124,10 +123,10 @@ def sort_pass(rows: DataFrame) -> DataFrame:
     """
     # Counts are stored before they are joined: a join of stored tables can split a digit that very many rows share.
     digits = (rows.groupBy("shared").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-              .where("n > 1").drop("n").checkpoint())
-    live = rows.join(digits, "shared").checkpoint()
-    equal = (live.groupBy("shared", "whole")
-             .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "anchor")).alias("first")).checkpoint())
+              .where("n > 1").drop("n"))
+    live = stored(rows.join(stored(digits, "digits"), "shared"), "live-rows")
+    equal = stored(live.groupBy("shared", "whole")
+                   .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "anchor")).alias("first")), "equal-rows")
     goes_on = (F.col("copies") == 1) | (F.col("first") == F.struct("text_key", "anchor"))
     return live.join(equal, ["shared", "whole"]).select(
         *PLACE, (F.col("copies") > 1).alias("repeated"), (F.col("mixed") & goes_on).alias("deeper"))
@@ -177,21 +176,21 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW, reach: int = REACH,
     ranges = lambda judged: judged.where("repeated and not witness").select(
         "text_key", (F.col("anchor") - F.col("far")).alias("begin"), (F.col("anchor") - F.col("near") + window).alias("end"))
 
-    first = sort_pass(map_batches(texts, anchors, PLACE).checkpoint()).checkpoint()
+    first = stored(sort_pass(stored(map_batches(texts, anchors, PLACE), "anchors")), "first-digit")
     # The text around the anchors that go on; each text is fetched once, however many copies it has.
     places = (first.where("deeper").dropDuplicates(["text_key", "anchor", "near", "far"]).groupBy("text_key")
               .agg(F.collect_list(F.struct("anchor", "near", "far", "shared", "repeated")).alias("places")))
     held = texts.groupBy("text_key").agg(F.any_value("data").alias("data")).join(places, "text_key")
-    around = map_batches(held, cut, {"text_key": "bigint", "anchor": "int", "near": "int", "far": "int", "shared": "bigint",
-                                     "witness": "boolean", "around": "binary"}).checkpoint()
-    second = sort_pass(map_batches(around.select("*", F.col("near").alias("low"), F.col("far").alias("high")), digits(block), PLACE)
-                       .checkpoint()).checkpoint()
+    around = stored(map_batches(held, cut, {"text_key": "bigint", "anchor": "int", "near": "int", "far": "int", "shared": "bigint",
+                                            "witness": "boolean", "around": "binary"}), "around")
+    blocks = map_batches(around.select("*", F.col("near").alias("low"), F.col("far").alias("high")), digits(block), PLACE)
+    second = stored(sort_pass(stored(blocks, "blocks")), "second-digit")
     left = second.where("deeper").select(
         "text_key", "anchor", F.col("near").alias("low"), F.col("far").alias("high"), F.col("shared").alias("digit"),
         (F.col("witness") | F.col("repeated")).alias("settled")).dropDuplicates(["text_key", "anchor", "low"])
     left = around.join(left, ["text_key", "anchor"]).where("low between near and far").select(
         "text_key", "anchor", "near", "far", F.col("digit").alias("shared"), F.col("settled").alias("witness"), "around", "low", "high")
-    third = sort_pass(map_batches(left, digits(1), PLACE).checkpoint())
+    third = sort_pass(stored(map_batches(left, digits(1), PLACE), "windows"))
     return ranges(first).unionByName(ranges(second)).unionByName(ranges(third))
 
 
@@ -208,10 +207,11 @@ def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
                    reach: int = REACH, block: int = BLOCK, part_bytes: int = PART) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` for every document.
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` for every document.
 
     A byte of the UTF-8 text is removed if a string of ``window`` bytes that covers it also starts anywhere else
     in the table, the same document included.  Ranges never cross documents, and all are judged on the input.
+    ``kept`` holds the bytes that stay; it is binary, since a range can end inside a character.
     NULL texts count as empty; repeated rows are copies and lose all bytes if they are long enough; NULL ids stay;
     other columns are ignored; an empty table gives no rows.  ``reach`` and ``part_bytes`` only trade
     speed for memory.
@@ -225,25 +225,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def work(batches: Iterator[list]) -> Iterator[list]:
         for keys, data, ranges in batches:
-            removed, spans, kept = [], [], []
+            removed, spans, rest = [], [], []
             for text, found in zip(data.to_pylist(), ranges.to_pylist(), strict=True):
                 merged = merge_ranges([(r["begin"], r["end"]) for r in found])
-                digest, at = hashlib.sha256(), 0
-                for begin, end in merged:
-                    digest.update(text[at:begin])
-                    at = end
-                digest.update(text[at:])
+                cuts = [0, *(at for span in merged for at in span), len(text)]
                 removed.append(sum(e - b for b, e in merged))
                 spans.append(len(merged))
-                kept.append(digest.hexdigest())
-            yield [keys, removed, spans, kept]
-
-    changed = map_batches(texts.groupBy("text_key").agg(F.any_value("data").alias("data")).join(lists, "text_key"), work,
-                          {"text_key": "bigint", "removed": "bigint", "spans": "bigint", "kept": "string"}).checkpoint()
-    slim = rows.select("doc_id", "text_key", F.octet_length("data").cast("bigint").alias("n_bytes"), F.sha2("data", 256).alias("sha256"))
-    return slim.join(changed, "text_key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("removed", F.lit(0)).alias("n_removed"), F.coalesce("spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept", "sha256").alias("kept_sha256"))
+                rest.append(b"".join(text[b:e] for b, e in zip(cuts[::2], cuts[1::2], strict=True)))
+            yield [keys, removed, spans, rest]
+
+    changed = stored(map_batches(texts.groupBy("text_key").agg(F.any_value("data").alias("data")).join(lists, "text_key"), work,
+                                 {"text_key": "bigint", "removed": "bigint", "spans": "bigint", "rest": "binary"}), "changed-texts")
+    return rows.join(changed, "text_key", "left").select(
+        "doc_id", F.octet_length("data").cast("bigint").alias("n_bytes"), F.coalesce("removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("spans", F.lit(0)).alias("n_spans"), F.coalesce("rest", "data").alias("kept")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "kept")
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

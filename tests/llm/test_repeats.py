@@ -20,7 +20,8 @@ def by_every_window(rows, window):
             if seen[b[p:p + window]] > 1:
                 gone[p:p + window] = b"\1" * window
         runs = sum(1 for k, g in enumerate(gone) if g and (k == 0 or not gone[k - 1]))
-        out.append((i, len(b), sum(gone), runs, hashlib.sha256(bytes(x for x, g in zip(b, gone, strict=True) if not g)).hexdigest()))
+        kept = bytes(x for x, g in zip(b, gone, strict=True) if not g)
+        out.append((i, len(b), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept))
     return sorted(out, key=str)
 
 
@@ -56,4 +57,5 @@ def test_odd_rows_and_empty_table(spark):
     assert len(rows) == 9
     assert rows[4, 180_000].n_removed == 180_000  # one phrase over and over repeats itself
     assert rows[0, 0].kept_sha256 == hashlib.sha256(b"").hexdigest()
+    assert rows[3, 4].kept == b"word"
     assert remove_repeats(docs.limit(0)).collect() == []
