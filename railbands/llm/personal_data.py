@@ -16,15 +16,15 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from railbands.llm.batches import keyed_texts, map_batches
-from railbands.llm.boosting import BoostedTrees, precise_threshold
+from railbands.llm.batches import keyed_texts, map_batches, stored
+from railbands.llm.boosting import BoostedTrees, matrix
 from railbands.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
-TRAINING_PER_TEXT = 20  # proposals of one text that the trees may learn from
+TEXT_WEIGHT = 20.0  # what all proposals of one text may weigh together when the trees learn
+SCORE_STEPS = 10_000  # steps of the score between which a threshold is chosen
 PRECISION = 0.95
 LEAST_KNOWN = 10  # settled proposals of a kind, kept from the trees, that a threshold needs
 
@@ -146,49 +146,57 @@ def settled(text: str, kind: str, begin: int, end: int, strict: list[tuple[str,
     return ("email" if kind == "address" else "phone") in covering or (None if covering else False)
 
 
-def implied_threshold(scores: np.ndarray, known: np.ndarray, precision: float) -> float:
-    """The lowest score from which on ``precision`` of the rows are personal data, if ``known`` marks a random part of it.
+def implied_threshold(steps: list[Row], precision: float) -> float:
+    """The lowest score from which on ``precision`` of the rows are personal data, if the known ones are a random part of it.
 
-    The mean score of known rows estimates how large that part is, and a score divided by it how likely a row is
-    personal data.
+    ``steps`` sum up the rows of nearly equal scores.  The mean score of known rows estimates how large that part is,
+    and a score divided by it how likely a row is personal data.  Above every score if there is no such score.
     """
-    if known.sum() < LEAST_KNOWN:
+    if sum(s.n_known for s in steps) < LEAST_KNOWN:
         return 2.0
-    return precise_threshold(scores, scores, precision * scores[known > 0].mean())
+    steps = sorted(steps, key=lambda s: -s.lowest)
+    part = sum(s.known_scores for s in steps) / sum(s.known for s in steps)
+    good = np.cumsum([s.scores for s in steps]) >= precision * part * np.cumsum([s.rows for s in steps])
+    return float(steps[np.flatnonzero(good)[-1]].lowest) if good.any() else 2.0
 
 
-def fit_selector(docs: DataFrame, limit: int = TRAINING_ROWS, precision: float = PRECISION,
-                 per_text: int = TRAINING_PER_TEXT) -> tuple[BoostedTrees, dict[str, float]]:
-    """Trees and the threshold of each loose kind, from about ``limit`` documents of ``docs(doc_id, text)``.
+def settled_proposals(docs: DataFrame, text_weight: float = TEXT_WEIGHT) -> DataFrame:
+    """``(kind, held, numbers, label, weight)``: every proposal in ``docs(doc_id, text)`` that is known to be right or wrong.
 
-    At most ``per_text`` proposals of each document are drawn, by the hash of their text.
+    One long text must not outweigh the others, so the proposals of a text weigh ``text_weight`` together at most.
+    A third is held back from the trees, by the hash of the proposal.
     """
-    share = min(1.0, limit / max(1, docs.count()))
-    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-
     def work(batches: Iterator[list]) -> Iterator[list]:
-        for ids, texts in batches:
+        for _, texts in batches:
             rows = []
-            for doc, text in zip(ids.to_pylist(), texts.to_pylist(), strict=True):
-                strict = strict_spans(text or "")
-                # One long text must not outweigh the others; which of its proposals count depends on no kind or place.
-                drawn = sorted(proposals(text or ""), key=lambda p: (crc32(text[p[1]:p[2]].encode("utf-8", "replace")), p))
-                for kind, b, e in drawn[:per_text]:
+            for text in texts.to_pylist():
+                strict, proposed = strict_spans(text or ""), proposals(text or "")
+                for kind, b, e in proposed:
                     if (label := settled(text, kind, b, e, strict)) is not None:
-                        rows.append((doc, b, label, describe(text, kind, b, e)))
+                        held = crc32(text[b:e].encode("utf-8", "replace")) % 3 == 2
+                        rows.append((kind, held, describe(text, kind, b, e), float(label), min(1.0, text_weight / len(proposed))))
             if rows:
                 yield list(zip(*rows, strict=True))
 
-    found = map_batches(part, work, {"doc_id": "bigint", "begin": "int", "label": "boolean", "numbers": "array<double>"}).collect()
-    found.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.begin, r.numbers))
-    if not found:
-        return BoostedTrees(), dict.fromkeys(LOOSE, 2.0)
-    rows, labels = np.array([r.numbers for r in found], float), np.array([r.label for r in found], float)
-    held = np.arange(len(rows)) % 3 == 2
-    trees = BoostedTrees().fit(rows[~held], labels[~held])
-    scores = trees.predict(rows)
-    return trees, {kind: implied_threshold(scores[held & (rows[:, 0] == k)], labels[held & (rows[:, 0] == k)], precision)
-                   for k, kind in enumerate(LOOSE)}
+    return map_batches(docs, work, {"kind": "string", "held": "boolean", "numbers": "array<double>", "label": "double", "weight": "double"})
+
+
+def fit_selector(docs: DataFrame, precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]]:
+    """Trees and the threshold of each loose kind, from all documents of ``docs(doc_id, text)``."""
+    known = stored(settled_proposals(docs), "settled-proposals")
+    trees = BoostedTrees().fit(known.where("not held"))
+
+    def work(batches: Iterator[list]) -> Iterator[list]:
+        for kinds, numbers, labels, weights in batches:
+            yield [kinds, trees.predict(matrix(numbers)), labels, weights]
+
+    scored = map_batches(known.where("held").select("kind", "numbers", "label", "weight"), work,
+                         {"kind": "string", "score": "double", "label": "double", "weight": "double"})
+    steps = scored.groupBy("kind", F.floor(F.col("score") * SCORE_STEPS)).agg(
+        F.min("score").alias("lowest"), F.sum("weight").alias("rows"), F.sum(F.expr("weight * score")).alias("scores"),
+        F.sum("label").alias("n_known"), F.sum(F.expr("weight * label")).alias("known"),
+        F.sum(F.expr("weight * label * score")).alias("known_scores")).collect()
+    return trees, {kind: implied_threshold([s for s in steps if s.kind == kind], precision) for kind in LOOSE}
 
 
 def select_spans(text: str, selector: tuple[BoostedTrees, dict[str, float]]) -> list[tuple[str, int, int, bool]]:

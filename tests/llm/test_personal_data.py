@@ -5,9 +5,11 @@ import random
 import re
 import time
 
+import numpy as np
+
 from railbands.llm.boosting import BoostedTrees
 from railbands.llm.personal_data import (find_personal_data, fit_selector, fits, luhn, redact_personal_data, select_spans,
-                                         strict_spans)
+                                         settled_proposals, strict_spans)
 from tests.llm.helpers import clashing, documents, odd_texts, prose
 
 CARD = "4111 1111 1111 1111"
@@ -53,6 +55,25 @@ def test_personal_data_without_the_cues_of_strict_formats(spark):
     assert sum("2026-01-" in t and "of-the-long-list" in t for t in clean.values()) >= 0.95 * len(texts)
 
 
+def test_every_settled_proposal_teaches_the_trees(spark):
+    # One made-up text with more keys than a text may weigh: all of them count, together as much as the weight.
+    keys = [hashlib.sha256(str(i).encode()).hexdigest()[:40] for i in range(120)]
+    docs = documents(spark, [" ".join(f"token = {k} {prose(i, 2)} part-{i}-of-the-long-list" for i, k in enumerate(keys))]).select("doc_id", "text")
+    found = settled_proposals(docs).where("kind = 'secret'").collect()
+    assert sum(r.label for r in found) == 120 and sum(r.weight for r in found) <= 20.001
+    assert fit_selector(docs)[1]["secret"] <= 1
+
+
+def test_trees_are_the_same_for_fetched_and_distributed_rows(spark):
+    draw = random.Random(4)
+    rows = [([float(draw.randrange(9)), draw.random()], 1.0) for _ in range(400)]
+    table = spark.createDataFrame([(n, float(n[0] > 4 and n[1] > 0.3), w) for n, w in rows], "numbers array<double>, label double, weight double")
+    near, far = (BoostedTrees(rounds=4).fit(table, limit) for limit in (400, 0))
+    numbers = np.array([n for n, _ in rows])
+    assert np.allclose(near.predict(numbers), far.predict(numbers))
+    assert ((near.predict(numbers) > 0.5) == ((numbers[:, 0] > 4) & (numbers[:, 1] > 0.3))).mean() > 0.95
+
+
 def test_strict_spans_equal_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
