@@ -6,9 +6,13 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import VectorIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from railbands.functions.keyed import keyed_uniform
+from railbands.models.classifiers import decision_tree, tree_rows
 from railbands.plans import encoding, price_models
 from railbands.plans.modelling import TRAIN_SHARE, prepare_model_data
 from railbands.plans.preparation import OUTPUTS, PreparationRun, run_preparation
@@ -38,6 +42,27 @@ def test_model_laws(spark, mid_dir, model_data, job, model):
     assert accuracy >= 2 * top_share
 
 
+def test_trees_are_grown_on_few_partitions_and_thresholds(spark):
+    """Each partition counts all nodes of a level, so small data must not be dealt over many of them."""
+    slots = Vectors.sparse(2, [0], [1.0]), Vectors.sparse(2, [1], [1.0])
+    rows = spark.createDataFrame([(i % 2, slots[i % 2]) for i in range(80)], ["label", "features"]).repartition(40)
+    indexed = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4).fit(rows).transform(rows)
+    grown = tree_rows(indexed, 80, "indexed", True)
+    assert grown.rdd.getNumPartitions() == 16 and grown.count() == 80
+    assert grown.schema["indexed"].metadata["ml_attr"] == {"attrs": {"numeric": [{"idx": 0}, {"idx": 1}]}, "num_attrs": 2}
+    assert tree_rows(indexed, 80, "indexed", False).schema == indexed.schema
+
+
+def test_trees_find_a_slot_that_few_rows_have(spark):
+    """One of 40,000 rows has the only slot that tells its label."""
+    rare = F.col("id") == 7
+    rows = spark.range(40_000).select(rare.cast("int").alias("label"), array_to_vector(F.array(
+        rare.cast("double"), (F.col("id") % 2).cast("double"))).alias("features"))
+    model = decision_tree(rows)
+    assert model.transform(rows).where("prediction = 1 and label = 1").count() == 1
+    assert model.transform(rows).where("prediction != label").count() == 0
+
+
 def test_compare_models_metrics(spark, small_dir):
     rows = {r.model: r for r in price_models.compare_price_models(spark, small_dir).collect()}
     assert set(rows) == {"naive_bayes", "decision_tree", "logistic_regression", "one_vs_rest", "random_forest"}
