@@ -12,9 +12,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from railbands.functions.keyed import keyed_uniform
-from railbands.models.classifiers import decision_tree, tree_rows
+from railbands.models.classifiers import decision_tree, split_by_threshold, tree_partitions
 from railbands.plans import encoding, price_models
-from railbands.plans.modelling import TRAIN_SHARE, prepare_model_data
+from railbands.plans.modelling import TRAIN_SHARE, prepare_model_data, training_rows
 from railbands.plans.preparation import OUTPUTS, PreparationRun, run_preparation
 from railbands.sources.tables import read_quotes
 
@@ -42,15 +42,23 @@ def test_model_laws(spark, mid_dir, model_data, job, model):
     assert accuracy >= 2 * top_share
 
 
-def test_trees_are_grown_on_few_partitions_and_thresholds(spark):
+def test_trees_are_grown_on_few_partitions(spark):
     """Each partition counts all nodes of a level, so small data must not be dealt over many of them."""
-    slots = Vectors.sparse(2, [0], [1.0]), Vectors.sparse(2, [1], [1.0])
-    rows = spark.createDataFrame([(i % 2, slots[i % 2]) for i in range(80)], ["label", "features"]).repartition(40)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rows = training_rows(spark.range(80), tree_partitions(80))
+        assert rows.rdd.getNumPartitions() == 16 and rows.count() == 80
+        rows.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_two_valued_slots_are_split_by_thresholds(spark):
+    rows = spark.createDataFrame([(Vectors.dense(0.0, 1.0),), (Vectors.dense(1.0, 0.0),)], ["features"])
     indexed = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4).fit(rows).transform(rows)
-    grown = tree_rows(indexed, 80, "indexed", True)
-    assert grown.rdd.getNumPartitions() == 16 and grown.count() == 80
-    assert grown.schema["indexed"].metadata["ml_attr"] == {"attrs": {"numeric": [{"idx": 0}, {"idx": 1}]}, "num_attrs": 2}
-    assert tree_rows(indexed, 80, "indexed", False).schema == indexed.schema
+    slots = split_by_threshold(indexed, "indexed").schema["indexed"].metadata["ml_attr"]
+    assert slots == {"attrs": {"numeric": [{"idx": 0}, {"idx": 1}]}, "num_attrs": 2}
 
 
 def test_trees_find_a_slot_that_few_rows_have(spark):
