@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from railbands.functions.keyed import keyed_uniform
-from railbands.models.classifiers import decision_tree, split_by_threshold, tree_partitions
-from railbands.plans import encoding, price_models
+from railbands.models.classifiers import count_equal_rows, decision_tree, split_by_threshold, tree_partitions
+from railbands.plans import encoding, modelling, price_models
 from railbands.plans.modelling import TRAIN_SHARE, prepare_model_data, training_rows
 from railbands.plans.preparation import OUTPUTS, PreparationRun, run_preparation
 from railbands.sources.tables import read_quotes
@@ -71,6 +72,23 @@ def test_trees_find_a_slot_that_few_rows_have(spark):
     assert model.transform(rows).where("prediction != label").count() == 0
 
 
+def test_a_tree_is_grown_on_distinct_rows(spark):
+    """Repeated rows count as often as they occur: 3 of the 4 rows with slot 1 have label 1."""
+    rows = spark.createDataFrame([(0, 0.0)] * 5 + [(1, 1.0)] * 3 + [(0, 1.0)], "label int, slot double").select(
+        "label", array_to_vector(F.array("slot", 1 - F.col("slot"))).alias("features"))
+    assert sorted(r.weight for r in count_equal_rows(rows, "label", "features").collect()) == [1, 3, 5]
+    model = decision_tree(rows)
+    assert model.stages[2].getWeightCol() == "weight"
+    assert {(r.features[0], r.prediction) for r in model.transform(rows).collect()} == {(0.0, 0), (1.0, 1)}
+
+
+def test_models_are_fitted_side_by_side(model_data, monkeypatch):
+    """Each fit waits for the other, so one after another would never end."""
+    both = threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(modelling, "fit_model", lambda data, name: (both.wait(), name)[1])
+    assert modelling.fit_models(model_data, ["b", "a"]) == {"b": "b", "a": "a"}
+
+
 def test_compare_models_metrics(spark, small_dir):
     rows = {r.model: r for r in price_models.compare_price_models(spark, small_dir).collect()}
     assert set(rows) == {"naive_bayes", "decision_tree", "logistic_regression", "one_vs_rest", "random_forest"}
