@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railbands.models.evaluation import model_metrics
 from railbands.plans.deliveries import ingest_quote_csv
-from railbands.plans.modelling import MODEL_ORDER, TRAIN_SHARE, encoded_model_data, run_model_job
+from railbands.plans.modelling import TRAIN_SHARE, encoded_model_data, run_all_models
 from railbands.plans.preparation import PreparationRun
 from railbands.session import new_work_dir
 from railbands.spec import TRIPS
@@ -29,8 +29,7 @@ def price_project(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame
     run.run()
     data = encoded_model_data(run.encoder(), run.read("encoded_sample"), ALL_TRIPS)
     rows = []
-    for name in MODEL_ORDER:
-        scored = run_model_job(spark, quotes, name, f"{run.run_dir}/metrics", data)
+    for name, scored in run_all_models(spark, quotes, f"{run.run_dir}/metrics", data).items():
         trained = data.side(TRAIN_SHARE[name], True).agg(F.count("*").alias("n_train"))
         rows.append(model_metrics(scored, name).join(trained))  # one row each
     return reduce(DataFrame.unionByName, rows).select("model", "n_train", "n_test", "hits", "accuracy")
